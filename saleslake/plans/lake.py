@@ -632,3 +632,13 @@ SELECT *, CAST(CASE month
     WHEN 'SEP' THEN 9 WHEN 'OCT' THEN 10 WHEN 'NOV' THEN 11 WHEN 'DEC' THEN 12 END AS INTEGER) AS month_int
 FROM calendar
 """
+
+LAYER_AUDIT_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{prefix}_{t}' AS table_name, '{prefix}' AS layer, count(*) AS row_count FROM {LAKE_SOURCES[t]}"
+        for prefix in ("raw", "refined")
+        for t in LAKE_TABLES
+    )
+    + f" UNION ALL SELECT '{GOLD_BY_CATEGORY}', 'agg', count(*) FROM ({ENRICHED_SALES_SQL}) AS e1"
+    + f" UNION ALL SELECT '{GOLD_BY_DATE}', 'agg', count(*) FROM ({ENRICHED_SALES_SQL}) AS e2"
+)
