@@ -518,7 +518,7 @@ def result_export(spark: SparkSession, source_dir: str) -> DataFrame:
 # rounded half away from zero to 2 places is sign * ((20000|c| + |a|) div 2|a|)
 # hundredths.
 
-ENRICHED_SALES_SQL = """
+ENRICHED_SALES_TEMPLATE = """
 WITH cat AS (
     SELECT DISTINCT e.eventid, c.catgroup, c.catname
     FROM performances AS e LEFT JOIN category AS c ON c.catid = e.catid
@@ -531,7 +531,7 @@ joined AS (
            u2.firstname || ' ' || u2.lastname AS buyer,
            CAST(d.caldate AS DATE) AS caldate, d.year, d.month,
            c.catgroup, c.catname
-    FROM ticket_sales AS s
+    FROM __SALES__ AS s
         LEFT JOIN listing AS l ON l.listid = s.listid
         LEFT JOIN users AS u1 ON u1.userid = s.sellerid
         LEFT JOIN users AS u2 ON u2.userid = s.buyerid
@@ -549,6 +549,15 @@ SELECT caldate, pricepaid, qtysold, sale_amount, commission,
 FROM joined
 """
 
+
+
+def enriched_sales_sql(sales_relation: str = "ticket_sales") -> str:
+    """Reference SQL of the enrichment over any relation with the sales columns."""
+    return ENRICHED_SALES_TEMPLATE.replace("__SALES__", sales_relation)
+
+
+ENRICHED_SALES_SQL = enriched_sales_sql()
+
 GOLD_SALES_BY_CATEGORY_SQL = f"""
 SELECT caldate, pricepaid, qtysold, sale_amount, commission, commission_prcnt, eventname,
        seller, buyer, catname AS bucket_catname, catgroup, catname

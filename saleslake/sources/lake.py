@@ -150,6 +150,79 @@ class Lake:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
 
+    def append(self, df: DataFrame, table: str) -> DataFrame:
+        """Append ``df`` to ``table`` by column name, widening the table's schema.
+
+        Columns new to the table are added to its registered schema first, so
+        earlier files read them as null; table columns the batch lacks are
+        filled with null.  The table's existing files are kept.
+        """
+        from pyspark.sql import functions as F
+
+        current = self.read(table)
+        have = {f.name for f in current.schema.fields}
+        added = [f for f in df.schema.fields if f.name not in have]
+        if added:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({cols})")
+            current = self.read(table)
+        given = {f.name for f in df.schema.fields}
+        aligned = df.select(
+            *[
+                F.col(f.name) if f.name in given else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in current.schema.fields
+            ]
+        )
+        aligned.write.mode("append").saveAsTable(self.qualified(table))
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+        return self.read(table)
+
+    def replace_partitions(
+        self, rows: DataFrame, table: str, layout: Layout, touched: list[tuple]
+    ) -> DataFrame:
+        """Replace the partitions ``touched`` of a partitioned table with ``rows``.
+
+        ``rows`` holds the complete new contents of those partitions (and of
+        no others).  They are written first, to a new version folder, with the
+        table's layout; only then is each touched partition pointed at its new
+        files, or dropped if it has no rows left.  Other partitions are not
+        read or rewritten.  Repeating the call with the same rows gives the
+        same table.
+        """
+        if not touched:
+            return self.read(table)
+        staging = f"_staging_{table}_{uuid.uuid4().hex[:8]}"
+        location = self.table_location(table) or self.root
+        version = f"{location.rstrip('/').rsplit('/', 1)[0]}/{_new_version()}"
+        writer = rows.write.format(layout.fmt).options(**layout.options).option("path", version)
+        writer = writer.partitionBy(*layout.partition_by)
+        if layout.bucket_by:
+            writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
+        writer.mode("error").saveAsTable(self.qualified(staging))
+        written = {
+            tuple(r) for r in self.read(staging).select(*layout.partition_by).distinct().collect()
+        }
+        existing = {
+            tuple(r) for r in self.read(table).select(*layout.partition_by).distinct().collect()
+        }
+        for values in touched:
+            spec = _partition_spec(layout.partition_by, values)
+            if values in written:
+                new_location = self._partition_location(staging, spec)
+                if values in existing:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(table)} PARTITION ({spec}) SET LOCATION '{new_location}'")
+                else:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD PARTITION ({spec}) LOCATION '{new_location}'")
+            elif values in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({spec})")
+        self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+        return self.read(table)
+
+    def _partition_location(self, table: str, spec: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)} PARTITION ({spec})").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
     def register(self, table: str, location: str, layout: Layout) -> DataFrame:
         """Register existing files at ``location`` as ``table`` (schema from the files)."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
@@ -162,6 +235,18 @@ class Lake:
         return self.read(table)
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_spec(columns: tuple[str, ...], values: tuple) -> str:
+    return ", ".join(f"`{c}`={_sql_literal(v)}" for c, v in zip(columns, values))
+
+
 def open_lake(spark: SparkSession, root: str | None = None, database: str = "saleslake") -> Lake:
     """Open (creating if needed) the lake ``database`` rooted at ``root``."""
     root = (root or f"{default_root(spark)}/{database}").rstrip("/")

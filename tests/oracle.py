@@ -59,3 +59,8 @@ def assert_matches_sql(df, folder, sql, ordered=False, float_digits=9):
     assert len(got) == len(expected), (len(got), len(expected))
     for i, (g, e) in enumerate(zip(got, expected)):
         assert g == e, (i, g, e)
+
+
+def sorted_rows(df, float_digits=9):
+    """Rows of ``df`` as a sorted list (nulls sort first), for multiset comparison."""
+    return sorted(rows_of(df, float_digits), key=_key)

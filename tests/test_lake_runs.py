@@ -3,7 +3,7 @@ import pytest
 from saleslake.plans import lake
 from saleslake.sources.lake import new_lake
 from saleslake.sources.tables import SourceTables
-from tests.oracle import assert_matches_sql, rows_of
+from tests.oracle import assert_matches_sql, rows_of, sorted_rows
 
 
 def test_end_to_end_report_equals_direct_report(spark, sf0001):
@@ -20,7 +20,7 @@ def test_rerun_replaces_every_table(spark, sf0001):
     lake.run_lake(lk, src, run="first")
     before = rows_of(lake.layer_audit(lk))
     lake.full_refresh(lk, src)
-    assert sorted(rows_of(lake.layer_audit(lk))) == sorted(before)
+    assert sorted_rows(lake.layer_audit(lk)) == sorted(before)
 
 
 def test_resume_after_stop_finishes_without_duplicates(spark, sf0001):
