@@ -32,3 +32,23 @@ def to_calendar_date(ts: Column | str) -> Column:
     """The calendar date of a timestamp."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return ts.cast("date")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_instant(wall_clock: Column | str) -> Column:
+    """A ``timestamp_ntz`` wall-clock time read as UTC, as a ``timestamp`` instant.
+
+    Streaming watermarks need instants; reading the wall clock as UTC keeps
+    every interval exact whatever the session time zone.
+    """
+    wall_clock = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), wall_clock)
+    return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """The inverse of :func:`utc_instant`: a ``timestamp`` instant as UTC wall-clock ``timestamp_ntz``."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
