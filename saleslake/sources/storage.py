@@ -46,6 +46,14 @@ def child_folders(spark: SparkSession, location: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
 
+def child_names(spark: SparkSession, location: str) -> list[str]:
+    """Names of the direct entries (files and folders) of ``location``."""
+    fs, path = _fs_and_path(spark, location)
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(path))
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Fully qualified form of a location (adds the scheme, resolves ``..``)."""
     fs, path = _fs_and_path(spark, location)

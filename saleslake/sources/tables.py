@@ -34,6 +34,20 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(folder, name))
 
 
+def folder_tables(spark: SparkSession, folder: str, names: tuple[str, ...] | None = None) -> list[str]:
+    """Source tables present in a folder: the stems of its ``*.parquet`` entries.
+
+    ``names`` restricts discovery to one system's tables when a folder is
+    shared by several systems.
+    """
+    from saleslake.sources import storage
+
+    found = [n[: -len(".parquet")] for n in storage.child_names(spark, folder) if n.endswith(".parquet")]
+    if names is not None:
+        found = [n for n in found if n in names]
+    return sorted(found)
+
+
 class SourceTables:
     """Lazy accessor for the source tables of one folder."""
 
