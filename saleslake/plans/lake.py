@@ -10,6 +10,7 @@ part-way resumes from the first incomplete table.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -169,17 +170,6 @@ def report_from_gold(lake: Lake) -> DataFrame:
 
 # -- whole-lake run -----------------------------------------------------------
 
-_RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run", T.StringType()),
-        T.StructField("step", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
-
-
 class LakeStopped(RuntimeError):
     """Raised when a run is asked to stop after a given step."""
 
@@ -190,21 +180,24 @@ def _run_log(lake: Lake, run: str) -> str:
 
 def completed_steps(lake: Lake, run: str) -> dict[str, tuple[str, str]]:
     """Steps of ``run`` already committed: step -> (table, location)."""
-    path = _run_log(lake, run)
-    if not storage.location_has_files(lake.spark, path):
-        return {}
-    rows = lake.spark.read.schema(_RUN_LOG_SCHEMA).json(path).select("step", "table_name", "location").collect()
-    return {r.step: (r.table_name, r.location) for r in rows}
+    records = storage.read_texts(lake.spark, _run_log(lake, run), ".json")
+    done = {}
+    for text in records.values():
+        record = json.loads(text)
+        done[record["step"]] = (record["table_name"], record["location"])
+    return done
 
 
 def _record_step(lake: Lake, run: str, step: str, table: str) -> None:
-    row = (run, step, table, lake.table_location(table), _dt.datetime.now())
-    (
-        lake.spark.createDataFrame([row], _RUN_LOG_SCHEMA)
-        .coalesce(1)
-        .write.mode("append")
-        .json(_run_log(lake, run))
-    )
+    """Durably record that ``step`` committed ``table`` (one small file per step)."""
+    record = {
+        "run": run,
+        "step": step,
+        "table_name": table,
+        "location": lake.table_location(table),
+        "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
+    }
+    storage.write_text_atomically(lake.spark, f"{_run_log(lake, run)}/{step}.json", json.dumps(record))
 
 
 def lake_steps(lake: Lake, source: tables.SourceTables) -> list[tuple[str, str, Layout, Callable[[], DataFrame]]]:

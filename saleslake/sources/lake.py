@@ -199,26 +199,49 @@ class Lake:
         if layout.bucket_by:
             writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
         writer.mode("error").saveAsTable(self.qualified(staging))
-        written = {
-            tuple(r) for r in self.read(staging).select(*layout.partition_by).distinct().collect()
-        }
-        existing = {
-            tuple(r) for r in self.read(table).select(*layout.partition_by).distinct().collect()
-        }
+        written = self.partitions(staging)
+        existing = self.partitions(table)
         for values in touched:
             spec = _partition_spec(layout.partition_by, values)
+            target = self.qualified(table)
             if values in written:
-                new_location = self._partition_location(staging, spec)
+                new_location = f"{version}/{written[values]}"
                 if values in existing:
-                    self.spark.sql(f"ALTER TABLE {self.qualified(table)} PARTITION ({spec}) SET LOCATION '{new_location}'")
+                    self.spark.sql(f"ALTER TABLE {target} PARTITION ({spec}) SET LOCATION '{new_location}'")
                 else:
-                    self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD PARTITION ({spec}) LOCATION '{new_location}'")
+                    self.spark.sql(f"ALTER TABLE {target} ADD PARTITION ({spec}) LOCATION '{new_location}'")
             elif values in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({spec})")
+                self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({spec})")
         self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return self.read(table)
 
+    def partitions(self, table: str) -> dict[tuple, str]:
+        """The catalog's partitions of ``table``: typed values -> relative folder.
+
+        Read from catalog metadata (``SHOW PARTITIONS``), not from the data.
+        """
+        from urllib.parse import unquote
+
+        from pyspark.sql import types as T
+
+        schema = self.read(table).schema
+        out = {}
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
+            folder = row[0]
+            values = []
+            for part in folder.split("/"):
+                name, raw = part.split("=", 1)
+                text = unquote(raw)
+                if text == "__HIVE_DEFAULT_PARTITION__":
+                    values.append(None)
+                elif isinstance(schema[unquote(name)].dataType, T.IntegralType):
+                    values.append(int(text))
+                else:
+                    values.append(text)
+            out[tuple(values)] = folder
+        return out
+
     def _partition_location(self, table: str, spec: str) -> str:
         rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)} PARTITION ({spec})").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")

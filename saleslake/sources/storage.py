@@ -58,3 +58,38 @@ def qualify(spark: SparkSession, location: str) -> str:
     """Fully qualified form of a location (adds the scheme, resolves ``..``)."""
     fs, path = _fs_and_path(spark, location)
     return str(fs.makeQualified(path))
+
+
+def write_text_atomically(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small text file so that readers see all of it or none of it.
+
+    The text goes to a hidden temporary name first and is renamed into place.
+    """
+    fs, path = _fs_and_path(spark, location)
+    jvm = spark.sparkContext._jvm
+    hidden = jvm.org.apache.hadoop.fs.Path(path.getParent(), "_tmp." + path.getName())
+    out = fs.create(hidden, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(hidden, path):
+        raise OSError(f"could not commit {location}")
+
+
+def read_texts(spark: SparkSession, location: str, suffix: str = "") -> dict[str, str]:
+    """Contents of the visible files directly in ``location`` ending in ``suffix``, by name."""
+    fs, path = _fs_and_path(spark, location)
+    if not fs.exists(path):
+        return {}
+    out = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() or name.startswith(("_", ".")) or not name.endswith(suffix):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            out[name] = str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+    return out
