@@ -29,10 +29,6 @@ def _month(c: str) -> Column:
     return F.month(c).cast("int")
 
 
-def _hours_between(start: str, end: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)).cast("double") / F.lit(3_600_000_000.0)
-
-
 def seller_totals(sales: DataFrame) -> DataFrame:
     return (
         one_per_key(sales, "salesid")
@@ -144,15 +140,23 @@ def listing_sell_through(listing: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def days_to_sale(sales: DataFrame, listing: DataFrame) -> DataFrame:
+    """Hours from listing to sale per event.
+
+    The mean is taken from an exact decimal sum of microseconds, so it does
+    not depend on the order in which partitions are added up.
+    """
     listed = one_per_key(listing.select("listid", "listtime"), "listid")
     paired = one_per_key(sales, "salesid").select("listid", "eventid", "saletime").join(listed, "listid", "inner")
-    hours = _hours_between("listtime", "saletime")
-    return paired.groupBy("eventid").agg(
+    micros = F.timestamp_diff("MICROSECOND", F.col("listtime"), F.col("saletime"))
+    hours = micros.cast("double") / F.lit(3_600_000_000.0)
+    grouped = paired.groupBy("eventid").agg(
         F.count(F.lit(1)).alias("sales"),
-        F.avg(hours).alias("avg_hours"),
+        F.sum(micros.cast("decimal(20,0)")).alias("total_micros"),
         F.min(hours).alias("min_hours"),
         F.max(hours).alias("max_hours"),
     )
+    mean = F.col("total_micros").cast("double") / F.col("sales").cast("double") / F.lit(3_600_000_000.0)
+    return grouped.select("eventid", "sales", mean.alias("avg_hours"), "min_hours", "max_hours")
 
 
 def weekday_sales(sales: DataFrame, calendar: DataFrame) -> DataFrame:

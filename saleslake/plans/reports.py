@@ -213,9 +213,12 @@ FROM l LEFT JOIN sold ON sold.listid = l.listid
 
 DAYS_TO_SALE_SQL = f"""
 WITH l AS (SELECT DISTINCT listid, listtime FROM listing),
-p AS (SELECT s.eventid, CAST(epoch_us(s.saletime) - epoch_us(l.listtime) AS DOUBLE) / 3600000000.0 AS hours
+p AS (SELECT s.eventid, epoch_us(s.saletime) - epoch_us(l.listtime) AS micros
       FROM {_SALES_ONCE} AS s JOIN l ON l.listid = s.listid)
-SELECT eventid, count(*) AS sales, avg(hours) AS avg_hours, min(hours) AS min_hours, max(hours) AS max_hours
+SELECT eventid, count(*) AS sales,
+       CAST(sum(CAST(micros AS DECIMAL(20,0))) AS DOUBLE) / CAST(count(*) AS DOUBLE) / CAST(3600000000 AS DOUBLE) AS avg_hours,
+       min(CAST(micros AS DOUBLE) / CAST(3600000000 AS DOUBLE)) AS min_hours,
+       max(CAST(micros AS DOUBLE) / CAST(3600000000 AS DOUBLE)) AS max_hours
 FROM p GROUP BY eventid
 """
 

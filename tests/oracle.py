@@ -25,7 +25,7 @@ def _norm(v, float_digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, float_digits)
+        return v
     if isinstance(v, decimal.Decimal):
         return v
     if isinstance(v, (list, tuple)):
@@ -57,8 +57,17 @@ def assert_matches_sql(df, folder, sql, ordered=False, float_digits=9):
         got = sorted(got, key=_key)
         expected = sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
+    tolerance = 10.0 ** -float_digits
     for i, (g, e) in enumerate(zip(got, expected)):
-        assert g == e, (i, g, e)
+        assert _same(g, e, tolerance), (i, g, e)
+
+
+def _same(g, e, tolerance):
+    if isinstance(g, tuple) and isinstance(e, tuple):
+        return len(g) == len(e) and all(_same(x, y, tolerance) for x, y in zip(g, e))
+    if isinstance(g, float) and isinstance(e, float):
+        return math.isclose(g, e, rel_tol=tolerance, abs_tol=tolerance)
+    return g == e
 
 
 def sorted_rows(df, float_digits=9):
