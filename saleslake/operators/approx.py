@@ -75,18 +75,26 @@ def _uniform(seed: int, key: Column) -> Column:
 
 
 def stratified_sample(
-    sales: DataFrame, fraction: str = "0.01", seed: int = 42, margin: float = 6.0
+    sales: DataFrame, fraction: str = "0.01", seed: int = 42, margin: float = 6.0, buckets: int = 1024
 ) -> DataFrame:
     """Exactly round-half-up(fraction * n) distinct sales from each month of sale time.
 
-    Each sale gets a repeatable uniform number from (seed, salesid); a
-    stratum's sample is its k smallest numbers, so every k-subset is equally
-    likely.  To avoid ranking whole strata, only candidates below a
-    per-stratum threshold, set ``margin`` standard deviations above the
-    expected k-th smallest number, are ranked.  A stratum with fewer than k
-    candidates is ranked in full, so the count is always exact.
+    Each sale gets a repeatable uniform number u from (seed, salesid); a
+    stratum's sample is the k sales with the smallest u, so every k-subset
+    is equally likely.  The k smallest are selected without ranking a whole
+    stratum:
+
+    1. Candidates are the sales below a per-stratum threshold set ``margin``
+       standard deviations above the expected k-th smallest u.  A stratum
+       with fewer than k candidates (rare) takes all its sales instead, so
+       the count is always exact.
+    2. Candidates are counted per (stratum, sub-range of u); a running sum
+       over those counts (at most ``buckets`` rows per stratum) shows which
+       sub-ranges lie wholly inside the sample and which one holds the k-th
+       value.  Only that one sub-range is ranked.
     """
     once = one_per_key(sales, "salesid")
+    strata = ["_y", "_m"]
     keyed = once.select(
         "*",
         F.year("saletime").cast("int").alias("_y"),
@@ -95,15 +103,34 @@ def stratified_sample(
     )
     k = F.round(F.col("_n") * F.lit(fraction).cast("decimal(12,10)"), 0).cast("bigint")
     threshold = (F.col("_k") + F.lit(margin) * F.sqrt(F.col("_k")) + F.lit(10.0)) / F.col("_n")
-    sizes = keyed.groupBy("_y", "_m").agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", k)
-    with_limits = sizes.withColumn("_t", F.least(F.lit(1.0), threshold))
-    candidates = keyed.join(with_limits, ["_y", "_m"]).where(F.col("_u") < F.col("_t"))
+    sizes = (
+        keyed.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_k", k)
+        .withColumn("_t", F.least(F.lit(1.0), threshold))
+    )
+    candidates = keyed.join(sizes, strata).where(F.col("_u") < F.col("_t"))
     short = (
-        candidates.groupBy("_y", "_m", "_k").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") < F.col("_k"))
+        candidates.groupBy(*strata, "_k").agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") < F.col("_k"))
+        .select(*strata)
+    )
+    refill = (
+        keyed.join(short, strata, "left_semi").join(sizes, strata).withColumn("_t", F.lit(1.0))
+    )
+    pool = candidates.join(short, strata, "left_anti").unionByName(refill)
+    pool = pool.withColumn("_b", F.least(F.floor(F.col("_u") / F.col("_t") * buckets), F.lit(buckets - 1)))
+    per_bucket = pool.groupBy(*strata, "_b", "_k").agg(F.count(F.lit(1)).alias("_nb"))
+    before = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    cumulative = per_bucket.withColumn("_before", F.coalesce(F.sum("_nb").over(before), F.lit(0)))
+    whole = cumulative.where(F.col("_before") + F.col("_nb") <= F.col("_k")).select(*strata, "_b")
+    edge = cumulative.where((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_nb") > F.col("_k"))).select(
+        *strata, "_b", (F.col("_k") - F.col("_before")).alias("_take")
+    )
+    inside = pool.join(whole, [*strata, "_b"], "left_semi")
+    order = Window.partitionBy(*strata, "_b").orderBy("_u", "salesid")
+    boundary = (
+        pool.join(edge, [*strata, "_b"])
+        .withColumn("_r", F.row_number().over(order))
+        .where(F.col("_r") <= F.col("_take"))
     )
-    # Strata whose candidates fall short (rare) are ranked in full.
-    full = keyed.join(short.select("_y", "_m"), ["_y", "_m"], "left_semi").join(with_limits, ["_y", "_m"])
-    pool = candidates.join(short.select("_y", "_m"), ["_y", "_m"], "left_anti").unionByName(full)
-    order = Window.partitionBy("_y", "_m").orderBy("_u", "salesid")
-    ranked = pool.withColumn("_r", F.row_number().over(order))
-    return ranked.where(F.col("_r") <= F.col("_k")).select(*once.columns)
+    return inside.select(*once.columns).unionByName(boundary.select(*once.columns))

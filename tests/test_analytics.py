@@ -68,6 +68,26 @@ def test_stratified_sample_counts_and_rows(spark, odd):
     assert sorted(r.salesid for r in other.collect()) != sorted(r.salesid for r in sample.collect())
 
 
+def test_stratified_sample_is_the_k_smallest_keys(spark):
+    # Made-up sales: three months of very different sizes, one with a single sale.
+    import datetime as dt
+
+    rows = []
+    sid = 0
+    for month, n in ((1, 4321), (2, 150), (3, 1)):
+        for i in range(n):
+            sid += 1
+            rows.append((sid, dt.datetime(2022, month, 1 + i % 28, 12, 0)))
+    sales = spark.createDataFrame(rows, "salesid bigint, saletime timestamp_ntz")
+    got = {r.salesid for r in approx.stratified_sample(sales, "0.01", seed=3, buckets=16).collect()}
+    keyed = sales.select("salesid", F.month("saletime").alias("m"), approx._uniform(3, F.col("salesid")).alias("u")).collect()
+    want = set()
+    for month, n in ((1, 4321), (2, 150), (3, 1)):
+        members = sorted((r.u, r.salesid) for r in keyed if r.m == month)
+        want |= {s for _, s in members[: int(n * 0.01 + 0.5)]}
+    assert got == want
+
+
 def test_components_match_sql(spark, sf0001):
     assert_matches_sql(analytics.trade_network_components(spark, sf0001), sf0001, analytics.TRADE_NETWORK_COMPONENTS_SQL)
 
