@@ -28,13 +28,19 @@ def sale_amount(price: Column | str, quantity: Column | str) -> Column:
     return F.round(money(price) * _col(quantity), 2).cast(AMOUNT)
 
 
-def commission_percent(commission: Column | str, amount: Column) -> Column:
+def commission_percent(commission: Column | str, amount: Column, ratio_scale: int | None = None) -> Column:
     """100 * commission / amount, rounded half away from zero to 2 places.
 
-    The quotient is exact before rounding (109.20 over 2912.00 gives 3.75).
-    Null when the amount is null or zero, or the commission is null.
+    By default the quotient is exact before rounding (109.20 over 2912.00
+    gives 3.75).  With ``ratio_scale`` the quotient itself is first rounded
+    to that many places, as engines that keep the operands' scale do
+    (``ratio_scale=2`` gives 4.00 for the same sale).  Null when the amount
+    is null or zero, or the commission is null.
     """
-    ratio = F.try_divide(money(commission) * F.lit(100), amount)
+    if ratio_scale is None:
+        ratio = F.try_divide(money(commission) * F.lit(100), amount)
+    else:
+        ratio = F.round(F.try_divide(money(commission), amount), ratio_scale) * F.lit(100)
     return F.when(amount != 0, F.round(ratio, 2)).cast(PERCENT)
 
 

@@ -101,8 +101,13 @@ def enrich_sales(
     events: DataFrame,
     category: DataFrame,
     calendar: DataFrame,
+    ratio_scale: int | None = None,
 ) -> DataFrame:
-    """Every sale with its date, amounts, event, seller, buyer and category."""
+    """Every sale with its date, amounts, event, seller, buyer and category.
+
+    ``ratio_scale`` selects how commission_prcnt rounds (see
+    :func:`saleslake.functions.commission_percent`).
+    """
     listings = listing.select("listid")
     sellers = users.select(F.col("userid").alias("sellerid"), full_name("firstname", "lastname").alias("seller"))
     buyers = users.select(F.col("userid").alias("buyerid"), full_name("firstname", "lastname").alias("buyer"))
@@ -122,7 +127,7 @@ def enrich_sales(
         "qtysold",
         amount.alias("sale_amount"),
         F.col("commission").cast("decimal(8,2)").alias("commission"),
-        commission_percent("commission", amount).alias("commission_prcnt"),
+        commission_percent("commission", amount, ratio_scale).alias("commission_prcnt"),
         "eventname",
         "seller",
         "buyer",

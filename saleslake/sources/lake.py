@@ -99,6 +99,10 @@ class Lake:
     def tables(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.database))
 
+    def _provider(self, table: str) -> str | None:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
+        return next((r.data_type for r in rows if r.col_name == "Provider"), None)
+
     def table_location(self, table: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
         for row in rows:
@@ -164,7 +168,16 @@ class Lake:
         added = [f for f in df.schema.fields if f.name not in have]
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({cols})")
+            if self._provider(table) == AVRO:
+                # Avro tables cannot be altered in place; register the same
+                # files again under the widened schema (the files stay).
+                widened = [*current.schema.fields, *added]
+                ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in widened)
+                location = self.table_location(table)
+                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+                self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({ddl}) USING {AVRO} LOCATION '{location}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({cols})")
             current = self.read(table)
         given = {f.name for f in df.schema.fields}
         aligned = df.select(
@@ -173,7 +186,7 @@ class Lake:
                 for f in current.schema.fields
             ]
         )
-        aligned.write.mode("append").saveAsTable(self.qualified(table))
+        aligned.write.format(self._provider(table) or PARQUET).mode("append").saveAsTable(self.qualified(table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return self.read(table)
 

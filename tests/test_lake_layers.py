@@ -70,3 +70,24 @@ def test_create_if_not_exists_leaves_table_and_refuses_foreign_files(spark, sf00
     with pytest.raises(LocationNotEmpty):
         lake.create_table_if_not_exists(lk, "t", loc, second)
     assert spark.read.parquet(loc + "/*").collect() == [(1,)]
+
+
+@pytest.mark.parametrize("raw", [True, False], ids=["avro", "parquet"])
+def test_append_widens_schema_and_keeps_old_rows(spark, sf0001, raw):
+    from pyspark.sql import functions as F
+
+    lk = new_lake(spark)
+    src = SourceTables(spark, sf0001)
+    if raw:
+        lake.load_raw(lk, src.sales, "sales")
+        table = "raw_sales"
+    else:
+        lk.write(src.sales, "refined_sales", lk.location("silver", "sales"))
+        table = "refined_sales"
+    batch = src.sales_changes.where(F.col("op") == "I").select(*src.sales.columns, "channel")
+    out = lk.append(batch, table)
+    assert out.columns == [*src.sales.columns, "channel"]
+    assert out.count() == src.sales.count() + batch.count()
+    assert out.where(F.col("channel").isNotNull()).count() == batch.where(F.col("channel").isNotNull()).count()
+    old = out.where(F.col("channel").isNull()).drop("channel").join(src.sales.select("salesid"), "salesid", "left_semi")
+    assert old.count() >= src.sales.count()
