@@ -118,7 +118,7 @@ def full_refresh_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select(*calendar.columns)
 
 
-# -- reference SQL (DuckDB dialect) --------------------------------------------
+# -- the same results stated in DuckDB SQL ------------------------------------
 
 SALES_CHANGES_MERGE_SQL = """
 WITH latest AS (

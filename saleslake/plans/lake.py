@@ -504,7 +504,7 @@ def result_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export(spark, location)
 
 
-# -- reference SQL (DuckDB dialect) over the source tables ----------------------
+# -- the same results stated in DuckDB SQL over the source tables --------------
 #
 # Money percentages are computed in integer cents so that the quotient is
 # exact: with c and a the commission and sale amount in cents, 100 * c / a
@@ -545,7 +545,7 @@ FROM joined
 
 
 def enriched_sales_sql(sales_relation: str = "ticket_sales") -> str:
-    """Reference SQL of the enrichment over any relation with the sales columns."""
+    """DuckDB SQL of the enrichment over any relation with the sales columns."""
     return ENRICHED_SALES_TEMPLATE.replace("__SALES__", sales_relation)
 
 

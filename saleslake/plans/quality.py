@@ -133,7 +133,7 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.schema_drift(src.sales, src.sales_changes)
 
 
-# -- reference SQL (DuckDB dialect) --------------------------------------------
+# -- the same results stated in DuckDB SQL ------------------------------------
 
 ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{child}' AS child_table, '{ccol}' AS child_column, '{parent}' AS parent_table,

@@ -2,7 +2,7 @@
 
 Each ``(spark, source_dir)`` function returns a lazy DataFrame; the SQL
 constants below state the same results in DuckDB's dialect over the source
-tables and serve as reference answers in tests.
+tables and serve as expected answers in tests.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def silver_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.write(rows, "refined_sales", lake.location(SILVER, "sales"), REFINED_LAYOUT)
 
 
-# -- reference SQL (DuckDB dialect) --------------------------------------------
+# -- the same results stated in DuckDB SQL ------------------------------------
 
 _SALES_ONCE = "(SELECT DISTINCT * FROM ticket_sales)"
 

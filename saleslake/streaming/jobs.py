@@ -286,7 +286,7 @@ def windowed_changes_with_watermark(spark: SparkSession, source_dir: str) -> Dat
     return windowed_change_counts(new_lake(spark), source_dir)
 
 
-# -- reference SQL (DuckDB dialect) --------------------------------------------
+# -- the same results stated in DuckDB SQL ------------------------------------
 
 STREAMING_HOURLY_SALES_SQL = """
 SELECT date_trunc('hour', saletime) AS window_start, date_trunc('hour', saletime) + INTERVAL 1 HOUR AS window_end,
