@@ -151,11 +151,16 @@ def hourly_sales_stream(lake: Lake, folder: str, pattern: str = SALES_FILES, fil
 
 STATE_TABLE = "sales_change_state"
 BASE_TABLE = "refined_sales_base"
+STATE_LAYOUT = Layout(fmt="parquet", options={"compression": "snappy"}, partition_by=("bucket",))
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col("salesid")), F.lit(buckets)).cast("int"))
 
 
 def current_sales(lake: Lake) -> DataFrame:
     """The merged sales: the base snapshot with the latest change of each sale applied."""
-    return changes.apply_changes(lake.read(BASE_TABLE), lake.read(STATE_TABLE))
+    return changes.apply_changes(lake.read(BASE_TABLE), lake.read(STATE_TABLE).drop("bucket"))
 
 
 def merge_change_stream(
@@ -164,27 +169,37 @@ def merge_change_stream(
     folder: str,
     pattern: str = CHANGE_FILES,
     files_per_batch: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Fold arriving change-log files into the per-salesid change state.
 
     The state holds, per salesid, the change with the greatest change_id
-    seen so far.  Folding is a max-by aggregate, so a redelivered change
-    counts once, an older change arriving after a newer one changes nothing,
-    and a batch re-run after a failure gives the same state.  The state table
-    is replaced atomically per batch; its size follows the number of changed
-    sales, not the sales table.  Returns the merged sales (see
+    seen so far, partitioned into ``buckets`` hash buckets of salesid.
+    Folding is a max-by aggregate, so a redelivered change counts once, an
+    older change arriving after a newer one changes nothing, and a batch
+    re-run after a failure gives the same state.  Each micro-batch reads and
+    rewrites only the buckets its changes fall in, and swaps them in after
+    they are fully written.  Returns the merged sales (see
     :func:`current_sales`).
     """
     spark = lake.spark
     if not lake.exists(BASE_TABLE):
         lake.write(one_per_key(base, "salesid"), BASE_TABLE, lake.location(SILVER, "sales_base"), REFINED_LAYOUT)
     if not lake.exists(STATE_TABLE):
-        empty = spark.createDataFrame([], STATE_SCHEMA)
-        lake.write(empty, STATE_TABLE, lake.location(SILVER, STATE_TABLE), REFINED_LAYOUT)
+        empty = _with_bucket(spark.createDataFrame([], STATE_SCHEMA), buckets)
+        lake.write(empty, STATE_TABLE, lake.location(SILVER, STATE_TABLE), STATE_LAYOUT)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        state = lake.read(STATE_TABLE)
-        lake.write(changes.fold_changes(state, batch), STATE_TABLE, lake.location(SILVER, STATE_TABLE), REFINED_LAYOUT)
+        arrived = _with_bucket(changes.latest_changes(batch), buckets).persist()
+        try:
+            touched = sorted(r.bucket for r in arrived.select("bucket").distinct().collect())
+            if not touched:
+                return
+            old = lake.read(STATE_TABLE).where(F.col("bucket").isin(touched)).drop("bucket")
+            folded = _with_bucket(changes.fold_changes(old, arrived.drop("bucket")), buckets)
+            lake.replace_partitions(folded, STATE_TABLE, STATE_LAYOUT, [(b,) for b in touched])
+        finally:
+            arrived.unpersist()
 
     stream = read_file_stream(spark, folder, CHANGES_SCHEMA, pattern, files_per_batch)
     _run(

@@ -95,3 +95,27 @@ def test_watermark_drops_late_changes(spark, tmp_path):
     assert (t0, 1) in got
     assert (t0 + dt.timedelta(minutes=15), 1) in got
     assert sum(c for _, c in got) == 2
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, sf0001, tmp_path):
+    src = SourceTables(spark, sf0001)
+    folder = tmp_path / "changes"
+    folder.mkdir()
+    staged = tmp_path / "staged"
+    src.sales_changes.coalesce(1).write.parquet(str(staged / "all"))
+    (folder / "sales_changes_0.parquet").symlink_to(next((staged / "all").glob("part-*.parquet")))
+    lake = new_lake(spark)
+    jobs.merge_change_stream(lake, src.sales, str(folder), buckets=16)
+    before = lake.partitions(jobs.STATE_TABLE)
+    assert len(before) == 16
+    locations_before = {k: lake._partition_location(jobs.STATE_TABLE, f"`bucket`={k[0]}") for k in before}
+    # One made-up change for an existing sale, with a change_id beyond the log's.
+    top = src.sales_changes.agg(F.max("change_id")).first()[0]
+    one = src.sales_changes.where("op = 'U'").limit(1).withColumn("change_id", F.lit(top + 1))
+    one.coalesce(1).write.parquet(str(staged / "one"))
+    (folder / "sales_changes_1.parquet").symlink_to(next((staged / "one").glob("part-*.parquet")))
+    jobs.merge_change_stream(lake, src.sales, str(folder), buckets=16)
+    after = lake.partitions(jobs.STATE_TABLE)
+    locations_after = {k: lake._partition_location(jobs.STATE_TABLE, f"`bucket`={k[0]}") for k in after}
+    changed = [k for k in before if locations_before[k] != locations_after[k]]
+    assert len(changed) == 1
