@@ -59,7 +59,6 @@ def refresh_gold_by_date(lake: Lake, src: SourceTables, log: DataFrame) -> DataF
     joins run, so the work grows with the changes, not with the table.
     """
     latest = changes.latest_changes(log)
-    merged = changes.apply_changes(src.sales, latest)
     touched = touched_date_partitions(src.sales, latest, src.calendar)
     if not touched:
         return lake.read(GOLD_BY_DATE)
@@ -69,10 +68,12 @@ def refresh_gold_by_date(lake: Lake, src: SourceTables, log: DataFrame) -> DataF
     touched_days = days.join(
         wanted, days["year"].eqNullSafe(wanted["year"]) & days["month"].eqNullSafe(wanted["month"]), "left_semi"
     ).select("dateid")
-    selected = merged.join(touched_days.distinct(), "dateid", "left_semi")
+    # Only the stored sales of touched partitions are merged; every new image
+    # lies in a touched partition by construction.
+    base = src.sales.join(touched_days.distinct(), "dateid", "left_semi")
     if (None, None) in touched:
-        undated = merged.join(days.select("dateid").distinct(), "dateid", "left_anti")
-        selected = selected.unionByName(undated)
+        base = base.unionByName(src.sales.join(days.select("dateid").distinct(), "dateid", "left_anti"))
+    selected = changes.apply_changes(base, latest)
     enriched = enrich_sales(selected, src.listing, src.users, src.events, src.category, src.calendar)
     rows = by_date_projection(enriched).join(
         wanted.select(F.col("year").alias("_y"), F.col("month").alias("_m")),
