@@ -84,3 +84,19 @@ def test_ctas_twice_equals_once(spark, sf0001):
 
 def test_export_is_headed_csv_in_report_order(spark, sf0001):
     assert_matches_sql(lake.result_export(spark, sf0001), sf0001, lake.RESULT_EXPORT_SQL, ordered=True)
+
+
+def test_order_volume_sums_to_gold_rows(spark, sf001):
+    lk = new_lake(spark)
+    gold = lake.write_gold_by_category(lk, lake.enrich_sources(SourceTables(spark, sf001)))
+    report = lake.report_from_gold(lk)
+    assert report.agg({"order_volume": "sum"}).first()[0] == gold.count()
+
+
+def test_error_mode_refuses_existing_table(spark):
+    lk = new_lake(spark)
+    df = spark.createDataFrame([(1,)], "x int")
+    lk.write(df, "t", lk.location("silver", "t"), mode="error")
+    with pytest.raises(RuntimeError):
+        lk.write(df, "t", lk.location("silver", "t"), mode="error")
+    assert lk.read("t").count() == 1
