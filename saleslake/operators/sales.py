@@ -262,3 +262,54 @@ def late_changes(changes: DataFrame, threshold_seconds: int = 3600) -> DataFrame
             F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
         )
     )
+
+
+def seller_commission_reconciliation(sales: DataFrame, rate: str = "0.15") -> DataFrame:
+    """Per seller and month of sale: commission charged against the standard fee.
+
+    expected: ``rate`` of each sale's price rounded to cents, summed; sales
+    without a price or commission are left out of both sums.  off_sales
+    counts sales charged more than a cent away from their expected fee.
+    """
+    priced = one_per_key(sales, "salesid").where(F.col("pricepaid").isNotNull() & F.col("commission").isNotNull())
+    expected = expected_commission("pricepaid", rate)
+    off = F.abs(F.col("commission") - expected) > F.lit(0.01).cast("decimal(3,2)")
+    return (
+        priced.groupBy("sellerid", _year("saletime").alias("pay_year"), _month("saletime").alias("pay_month"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("commission").cast("decimal(18,2)").alias("commission"),
+            F.sum(expected).cast("decimal(18,2)").alias("expected_commission"),
+            F.count(F.when(off, F.lit(1))).alias("off_sales"),
+        )
+        .withColumn("difference", (F.col("commission") - F.col("expected_commission")).cast("decimal(18,2)"))
+        .select("sellerid", "pay_year", "pay_month", "sales", "commission", "expected_commission", "difference", "off_sales")
+    )
+
+
+def price_realization(sales: DataFrame, listing: DataFrame, events: DataFrame, category: DataFrame) -> DataFrame:
+    """Paid against listed value of tickets, per category group and month of sale.
+
+    Each sale is paired with its listing (sales without one, or without a
+    quantity, price or listed price, are left out) and counts in every
+    distinct category group of its event (the null group when it has none).
+    listed: quantity times listed price per ticket.  realization: paid over
+    listed, from the two exact sums.
+    """
+    from saleslake.operators.enrich import event_category_lookup
+
+    groups = event_category_lookup(events, category).select("eventid", "catgroup").distinct()
+    listed = one_per_key(listing.select("listid", "priceperticket"), "listid")
+    paired = (
+        one_per_key(sales, "salesid")
+        .join(listed, "listid", "inner")
+        .where(F.col("qtysold").isNotNull() & F.col("pricepaid").isNotNull() & F.col("priceperticket").isNotNull())
+        .join(groups, "eventid", "left")
+    )
+    totals = paired.groupBy("catgroup", _year("saletime").alias("sale_year"), _month("saletime").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("pricepaid").cast("decimal(18,2)").alias("paid"),
+        F.sum(F.col("priceperticket") * F.col("qtysold")).cast("decimal(28,2)").alias("listed"),
+    )
+    ratio = F.when(F.col("listed") != 0, F.col("paid").cast("double") / F.col("listed").cast("double"))
+    return totals.withColumn("realization", ratio)

@@ -105,6 +105,17 @@ def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.late_changes(_src(spark, source_dir).sales_changes)
 
 
+def seller_commission_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commission charged per seller and month against the standard 15% fee."""
+    return sales.seller_commission_reconciliation(_src(spark, source_dir).sales)
+
+
+def price_realization_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What buyers paid against the listed ticket price, per category group and month."""
+    s = _src(spark, source_dir)
+    return sales.price_realization(s.sales, s.listing, s.events, s.category)
+
+
 def silver_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Collapse repeated sales rows to one per salesid and store them as refined sales."""
     lake = new_lake(spark)
@@ -276,3 +287,31 @@ WHERE epoch_us(captured_at) - epoch_us(changed_at) > 3600000000
 """
 
 SILVER_SALES_DEDUP_SQL = "SELECT DISTINCT * FROM ticket_sales"
+
+SELLER_COMMISSION_RECONCILIATION_SQL = f"""
+WITH p AS (
+    SELECT sellerid, CAST(year(saletime) AS INTEGER) AS pay_year, CAST(month(saletime) AS INTEGER) AS pay_month,
+           commission, CAST(round(pricepaid * 0.15, 2) AS DECIMAL(8,2)) AS expected
+    FROM {_SALES_ONCE} AS s WHERE pricepaid IS NOT NULL AND commission IS NOT NULL
+)
+SELECT sellerid, pay_year, pay_month, count(*) AS sales,
+       CAST(sum(commission) AS DECIMAL(18,2)) AS commission,
+       CAST(sum(expected) AS DECIMAL(18,2)) AS expected_commission,
+       CAST(sum(commission) - sum(expected) AS DECIMAL(18,2)) AS difference,
+       count(*) FILTER (WHERE abs(commission - expected) > 0.01) AS off_sales
+FROM p GROUP BY 1, 2, 3
+"""
+
+PRICE_REALIZATION_BY_CATEGORY_MONTH_SQL = f"""
+WITH g AS (SELECT DISTINCT e.eventid, c.catgroup FROM performances AS e LEFT JOIN category AS c ON c.catid = e.catid),
+l AS (SELECT DISTINCT listid, priceperticket FROM listing),
+t AS (
+    SELECT g.catgroup, CAST(year(s.saletime) AS INTEGER) AS sale_year, CAST(month(s.saletime) AS INTEGER) AS sale_month,
+           count(*) AS sales, CAST(sum(s.pricepaid) AS DECIMAL(18,2)) AS paid,
+           CAST(sum(l.priceperticket * s.qtysold) AS DECIMAL(28,2)) AS listed
+    FROM {_SALES_ONCE} AS s JOIN l ON l.listid = s.listid LEFT JOIN g ON g.eventid = s.eventid
+    WHERE s.qtysold IS NOT NULL AND s.pricepaid IS NOT NULL AND l.priceperticket IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN listed <> 0 THEN CAST(paid AS DOUBLE) / CAST(listed AS DOUBLE) END AS realization FROM t
+"""

@@ -23,6 +23,8 @@ CASES = [
     (reports.scalper_detection, reports.SCALPER_DETECTION_SQL),
     (reports.late_change_report, reports.LATE_CHANGE_REPORT_SQL),
     (reports.silver_sales_dedup, reports.SILVER_SALES_DEDUP_SQL),
+    (reports.seller_commission_reconciliation, reports.SELLER_COMMISSION_RECONCILIATION_SQL),
+    (reports.price_realization_by_category_month, reports.PRICE_REALIZATION_BY_CATEGORY_MONTH_SQL),
 ]
 
 
