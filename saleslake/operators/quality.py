@@ -38,15 +38,24 @@ def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values held by two or more rows, with how many distinct whole rows share them.
 
-    Two aggregations, both partial on the map side: rows are counted per
-    distinct whole row first, then per key.
+    Keys are counted first (a narrow aggregate, combined map-side); only the
+    rows of repeated keys, usually a small share, are then grouped by whole
+    row to count their versions.  The key match is null-safe.
     """
-    per_version = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_version.groupBy(key)
-        .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions"))
+    repeated = (
+        df.groupBy(F.col(key).alias("_key"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("copies") > 1)
-        .select(F.lit(table_name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"), "copies", "versions")
+    )
+    rows = df.join(repeated, df[key].eqNullSafe(repeated["_key"]), "left_semi")
+    versions = (
+        rows.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col(key).alias("_vkey"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
+    )
+    return repeated.join(versions, repeated["_key"].eqNullSafe(versions["_vkey"])).select(
+        F.lit(table_name).alias("table_name"), F.col("_key").cast("bigint").alias("key_value"), "copies", "versions"
     )
 
 
