@@ -1,7 +1,6 @@
 import datetime as dt
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from saleslake.plans import changes as change_plans
