@@ -91,3 +91,18 @@ def test_append_widens_schema_and_keeps_old_rows(spark, sf0001, raw):
     assert out.where(F.col("channel").isNotNull()).count() == batch.where(F.col("channel").isNotNull()).count()
     old = out.where(F.col("channel").isNull()).drop("channel").join(src.sales.select("salesid"), "salesid", "left_semi")
     assert old.count() >= src.sales.count()
+
+
+def test_refine_runs_a_user_transform(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    lk = new_lake(spark)
+    src = SourceTables(spark, sf0001)
+    lake.load_raw(lk, src.venue, "venue")
+
+    def tag_seated(df):
+        return df.withColumn("has_seats", F.col("venueseats") > 0)
+
+    out = lake.refine(lk, "venue", tag_seated)
+    assert out.columns == [*src.venue.columns, "has_seats"]
+    assert out.where("has_seats").count() == src.venue.where("venueseats > 0").count()
