@@ -37,18 +37,34 @@ def to_calendar_date(ts: Column | str) -> Column:
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def utc_instant(wall_clock: Column | str) -> Column:
     """A ``timestamp_ntz`` wall-clock time read as UTC, as a ``timestamp`` instant.
 
-    Streaming watermarks need instants; reading the wall clock as UTC keeps
-    every interval exact whatever the session time zone.
+    Built from the wall-clock fields, so it does not depend on the session
+    time zone (arithmetic that converts through the session zone would
+    shift times near daylight-saving changes).  Streaming watermarks need
+    instants; reading the wall clock as UTC keeps every interval exact.
     """
-    wall_clock = F.col(wall_clock) if isinstance(wall_clock, str) else wall_clock
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), wall_clock)
-    return F.timestamp_micros(micros)
+    c = _col(wall_clock)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )
+
+
+def wall_clock_micros(wall_clock: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall-clock time."""
+    return F.unix_micros(utc_instant(wall_clock))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock times), negative if ``end`` is earlier."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def utc_wall_clock(instant: Column | str) -> Column:
     """The inverse of :func:`utc_instant`: a ``timestamp`` instant as UTC wall-clock ``timestamp_ntz``."""
-    instant = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions import expected_commission
+from saleslake.functions.dates import micros_between
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -147,7 +148,7 @@ def days_to_sale(sales: DataFrame, listing: DataFrame) -> DataFrame:
     """
     listed = one_per_key(listing.select("listid", "listtime"), "listid")
     paired = one_per_key(sales, "salesid").select("listid", "eventid", "saletime").join(listed, "listid", "inner")
-    micros = F.timestamp_diff("MICROSECOND", F.col("listtime"), F.col("saletime"))
+    micros = micros_between("listtime", "saletime")
     hours = micros.cast("double") / F.lit(3_600_000_000.0)
     grouped = paired.groupBy("eventid").agg(
         F.count(F.lit(1)).alias("sales"),
@@ -249,7 +250,7 @@ def scalper_detection(sales: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def late_changes(changes: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
-    micros = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("captured_at"))
+    micros = micros_between("changed_at", "captured_at")
     return (
         one_per_key(changes, "change_id")
         .where(micros > F.lit(threshold_seconds * 1_000_000))

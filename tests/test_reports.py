@@ -35,3 +35,15 @@ def test_report_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 def test_running_totals_in_month_order(spark, sf0001):
     assert_matches_sql(reports.running_monthly_totals(spark, sf0001), sf0001, reports.RUNNING_MONTHLY_TOTALS_SQL, ordered=False)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (reports.days_to_sale, reports.DAYS_TO_SALE_SQL),
+    (reports.late_change_report, reports.LATE_CHANGE_REPORT_SQL),
+], ids=["days_to_sale", "late_change_report"])
+def test_durations_do_not_depend_on_session_time_zone(spark, odd, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
