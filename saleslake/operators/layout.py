@@ -1,27 +1,20 @@
 """Preparing rows for partitioned writes.
 
-A partitioned write wants few files per partition, but routing a whole
-partition to one task does not scale when one partition holds a large share
-of the rows.  :func:`spread_by_partition` hash-partitions on the partition
-columns plus a deterministic spread key, so each partition is written by at
-most ``spread`` tasks and each task writes files for few partitions.  The
-spread key is a hash of the row, not a random number, so a retried task
-receives exactly the same rows.
+A partitioned write wants few, well-filled files per partition, but routing
+a whole partition to one task does not scale when one partition holds a
+large share of the rows.  :func:`rebalance_for_write` asks adaptive query
+execution to rebalance the rows by the partition columns: small partitions
+are coalesced into shared tasks, and a partition larger than the advisory
+size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) is split across
+several tasks.  The split is decided from the shuffle's map outputs, so a
+retried task receives exactly the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def spread_by_partition(df: DataFrame, partition_cols: tuple[str, ...] | list[str], spread: int | None = None) -> DataFrame:
-    """Repartition for a write partitioned by ``partition_cols``.
-
-    ``spread`` defaults to the session's shuffle partition count.
-    """
-    if spread is None:
-        spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = max(1, int(spread))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in partition_cols], salt)
+def rebalance_for_write(df: DataFrame, partition_cols: tuple[str, ...] | list[str]) -> DataFrame:
+    """Rebalance ``df`` by its write partition columns (adaptive execution splits hot ones)."""
+    return df.hint("rebalance", *partition_cols)

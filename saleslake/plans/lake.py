@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from saleslake.functions import month_to_int
 from saleslake.operators.enrich import by_category_projection, by_date_projection, enrich_sales
-from saleslake.operators.layout import spread_by_partition
+from saleslake.operators.layout import rebalance_for_write
 from saleslake.operators.reports import monthly_report
 from saleslake.sources import storage, tables
 from saleslake.sources.lake import (
@@ -153,13 +153,13 @@ def enrich_sources(source: tables.SourceTables) -> DataFrame:
 
 def write_gold_by_category(lake: Lake, enriched: DataFrame, mode: str = "overwrite") -> DataFrame:
     """Store enriched sales partitioned by catgroup, catname; one bucket on bucket_catname."""
-    rows = spread_by_partition(by_category_projection(enriched), GOLD_BY_CATEGORY_LAYOUT.partition_by)
+    rows = rebalance_for_write(by_category_projection(enriched), GOLD_BY_CATEGORY_LAYOUT.partition_by)
     return lake.write(rows, GOLD_BY_CATEGORY, lake.location(GOLD, GOLD_BY_CATEGORY), GOLD_BY_CATEGORY_LAYOUT, mode)
 
 
 def write_gold_by_date(lake: Lake, enriched: DataFrame, mode: str = "overwrite") -> DataFrame:
     """Store enriched sales partitioned by year, month; one bucket on bucket_month."""
-    rows = spread_by_partition(by_date_projection(enriched), GOLD_BY_DATE_LAYOUT.partition_by)
+    rows = rebalance_for_write(by_date_projection(enriched), GOLD_BY_DATE_LAYOUT.partition_by)
     return lake.write(rows, GOLD_BY_DATE, lake.location(GOLD, GOLD_BY_DATE), GOLD_BY_DATE_LAYOUT, mode)
 
 
