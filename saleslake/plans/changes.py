@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saleslake.operators import changes
 from saleslake.operators.enrich import by_date_projection, enrich_sales
+from saleslake.operators.layout import rebalance_for_write
 from saleslake.operators.sales import one_per_key
 from saleslake.plans.lake import (
     GOLD_BY_DATE,
@@ -80,6 +81,7 @@ def refresh_gold_by_date(lake: Lake, src: SourceTables, log: DataFrame) -> DataF
         F.col("year").eqNullSafe(F.col("_y")) & F.col("month").eqNullSafe(F.col("_m")),
         "left_semi",
     )
+    rows = rebalance_for_write(rows, GOLD_BY_DATE_LAYOUT.partition_by)
     return lake.replace_partitions(rows, GOLD_BY_DATE, GOLD_BY_DATE_LAYOUT, touched)
 
 

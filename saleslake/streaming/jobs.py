@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.dates import utc_instant, utc_wall_clock
 from saleslake.operators import changes
+from saleslake.operators.layout import rebalance_for_write
 from saleslake.operators.sales import one_per_key
 from saleslake.sources.lake import AVRO, BRONZE, REFINED_LAYOUT, SILVER, Lake, Layout, new_lake
 
@@ -197,6 +198,7 @@ def merge_change_stream(
                 return
             old = lake.read(STATE_TABLE).where(F.col("bucket").isin(touched)).drop("bucket")
             folded = _with_bucket(changes.fold_changes(old, arrived.drop("bucket")), buckets)
+            folded = rebalance_for_write(folded, STATE_LAYOUT.partition_by)
             lake.replace_partitions(folded, STATE_TABLE, STATE_LAYOUT, [(b,) for b in touched])
         finally:
             arrived.unpersist()
