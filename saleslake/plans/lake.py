@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -265,8 +266,6 @@ def full_refresh(lake: Lake, source: tables.SourceTables) -> DataFrame:
 
 def _like(pattern: str) -> str:
     """A ``*`` wildcard pattern as a case-sensitive regular expression."""
-    import re
-
     return "^" + ".*".join(re.escape(p) for p in pattern.split("*")) + "$"
 
 
@@ -276,8 +275,6 @@ def layer_audit(lake: Lake, pattern: str = "*") -> DataFrame:
     Counting is one aggregate job per table; the union is small (one row per
     table) and Spark runs the per-table counts as independent scans.
     """
-    import re
-
     regex = re.compile(_like(pattern))
     names = [t for t in lake.tables() if regex.match(t) and not t.startswith("_staging_")]
     schema = "table_name string, layer string, row_count bigint"

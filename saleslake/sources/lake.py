@@ -139,14 +139,18 @@ class Lake:
             )
         version = f"{location.rstrip('/')}/{_new_version()}"
         staging = f"_staging_{table}_{uuid.uuid4().hex[:8]}"
-        writer = df.write.format(layout.fmt).options(**layout.options).option("path", version)
+        self._write_staging(df, staging, version, layout)
+        self._swap(staging, table)
+        return self.read(table)
+
+    def _write_staging(self, df: DataFrame, staging: str, path: str, layout: Layout) -> None:
+        """Write ``df`` with ``layout`` to a new folder and register it as ``staging``."""
+        writer = df.write.format(layout.fmt).options(**layout.options).option("path", path)
         if layout.partition_by:
             writer = writer.partitionBy(*layout.partition_by)
         if layout.bucket_by:
             writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
         writer.mode("error").saveAsTable(self.qualified(staging))
-        self._swap(staging, table)
-        return self.read(table)
 
     def _swap(self, staging: str, table: str) -> None:
         # Dropping an external table leaves its files; the old version stays
@@ -207,11 +211,7 @@ class Lake:
         staging = f"_staging_{table}_{uuid.uuid4().hex[:8]}"
         location = self.table_location(table) or self.root
         version = f"{location.rstrip('/').rsplit('/', 1)[0]}/{_new_version()}"
-        writer = rows.write.format(layout.fmt).options(**layout.options).option("path", version)
-        writer = writer.partitionBy(*layout.partition_by)
-        if layout.bucket_by:
-            writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
-        writer.mode("error").saveAsTable(self.qualified(staging))
+        self._write_staging(rows, staging, version, layout)
         written = self.partitions(staging)
         existing = self.partitions(table)
         for values in touched:
