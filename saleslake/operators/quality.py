@@ -16,23 +16,58 @@ from pyspark.sql import functions as F
 from saleslake.functions import MONTH_ABBREVIATIONS, month_abbreviation
 
 
-def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: rows and distinct keys of ``child`` unresolved in ``parent``, and null-key rows.
-
-    Result columns: orphan_rows, orphan_keys, null_rows.
+def reference_orphans(tables: dict[str, DataFrame], references: tuple[tuple[str, str, str, str], ...]) -> DataFrame:
+    """orphan_rows, orphan_keys and null_rows for many references at once.
+
+    ``references`` are (child table, child column, parent table, parent
+    column).  Every table is scanned once however many references it takes
+    part in: its reference columns are unpivoted into (child table, child
+    column, key) rows and counted per key with map-side partial aggregation;
+    parent keys are tagged with the references they serve and de-duplicated.
+    One join and one aggregate then resolve all references together.
     """
-    per_key = child.groupBy(F.col(child_column).alias("key")).agg(F.count(F.lit(1)).alias("n"))
-    parent_keys = (
-        parent.select(F.col(parent_column).alias("key")).where(F.col("key").isNotNull()).distinct()
-        .withColumn("_found", F.lit(True))
-    )
-    resolved = per_key.join(parent_keys, "key", "left")
+    def tagged(rows: list[tuple[str, str, str]], table: DataFrame) -> DataFrame:
+        entries = F.array(
+            *[
+                F.struct(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), F.col(col).cast("bigint").alias("key"))
+                for child, ccol, col in rows
+            ]
+        )
+        return table.select(F.explode(entries).alias("r")).select("r.*")
+
+    children, parents = [], []
+    for name in dict.fromkeys(r[0] for r in references):
+        rows = [(c, cc, cc) for c, cc, _p, _pc in references if c == name]
+        children.append(tagged(rows, tables[name]))
+    for name in dict.fromkeys(r[2] for r in references):
+        rows = [(c, cc, pc) for c, cc, p, pc in references if p == name]
+        parents.append(tagged(rows, tables[name]))
+
+    def union(frames: list[DataFrame]) -> DataFrame:
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    keys = ["child_table", "child_column", "key"]
+    per_key = union(children).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    found = union(parents).where(F.col("key").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    resolved = per_key.join(found, keys, "left")
     orphan = F.col("key").isNotNull() & F.col("_found").isNull()
-    return resolved.agg(
+    counts = resolved.groupBy("child_table", "child_column").agg(
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.when(orphan, F.lit(1))).cast("bigint").alias("orphan_keys"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
     )
+    parent_of = F.create_map(*[x for c, cc, p, _pc in references for x in (F.lit(f"{c}.{cc}"), F.lit(p))])
+    return counts.select(
+        "child_table",
+        "child_column",
+        parent_of[F.concat_ws(".", "child_table", "child_column")].alias("parent_table"),
+        "orphan_rows",
+        "orphan_keys",
+        "null_rows",
+    )
 
 
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:

@@ -51,18 +51,8 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unresolved rows and keys, and null keys, for every reference between tables."""
     src = SourceTables(spark, source_dir)
-    frames = [
-        quality.orphan_counts(src(child), ccol, src(parent), pcol).select(
-            F.lit(child).alias("child_table"),
-            F.lit(ccol).alias("child_column"),
-            F.lit(parent).alias("parent_table"),
-            "orphan_rows",
-            "orphan_keys",
-            "null_rows",
-        )
-        for child, ccol, parent, pcol in REFERENCES
-    ]
-    return _union_all(frames)
+    names = {t for r in REFERENCES for t in (r[0], r[2])}
+    return quality.reference_orphans({n: src(n) for n in names}, REFERENCES)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
