@@ -106,23 +106,34 @@ def classify_calendar(calendar: DataFrame) -> DataFrame:
     return calendar.withColumn("reason", reason).withColumn("expected_month", month_abbreviation("caldate"))
 
 
-def _has_key(keys: DataFrame, column: str, flag: str) -> DataFrame:
-    return keys.select(F.col(column)).where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True))
+def _unknown_keys(fact: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+    """Distinct non-null ``key`` values of ``fact`` missing from ``parent``, tagged with ``flag``.
+
+    Built from the fact's distinct keys (a partial aggregate), so the fact
+    itself is not shuffled; the result is usually small, and adaptive
+    execution broadcasts it to the fact once its real size is known.
+    """
+    keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    known = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull())
+    return keys.join(known, key, "left_anti").withColumn(flag, F.lit(True))
 
 
 def classify_sales(
     sales: DataFrame, listing: DataFrame, users: DataFrame, events: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """Sales with ``reasons``: the failed checks, in check order (empty if loadable)."""
-    user_keys = users.select("userid").where(F.col("userid").isNotNull()).distinct()
     flagged = (
-        sales.join(_has_key(listing, "listid", "_listing"), "listid", "left")
-        .join(user_keys.select(F.col("userid").alias("sellerid"), F.lit(True).alias("_seller")), "sellerid", "left")
-        .join(user_keys.select(F.col("userid").alias("buyerid"), F.lit(True).alias("_buyer")), "buyerid", "left")
-        .join(_has_key(events, "eventid", "_event"), "eventid", "left")
-        .join(_has_key(calendar, "dateid", "_date"), "dateid", "left")
+        sales.join(_unknown_keys(sales, "listid", listing, "listid", "_no_listing"), "listid", "left")
+        .join(_unknown_keys(sales, "sellerid", users, "userid", "_no_seller"), "sellerid", "left")
+        .join(_unknown_keys(sales, "buyerid", users, "userid", "_no_buyer"), "buyerid", "left")
+        .join(_unknown_keys(sales, "eventid", events, "eventid", "_no_event"), "eventid", "left")
+        .join(_unknown_keys(sales, "dateid", calendar, "dateid", "_no_date"), "dateid", "left")
     )
     c = F.col
+
+    def unknown(key: str, flag: str):
+        return c(key).isNull() | c(flag).isNotNull()
+
     checks = [
         ("null_qty", c("qtysold").isNull()),
         ("nonpositive_qty", c("qtysold") <= 0),
@@ -130,11 +141,11 @@ def classify_sales(
         ("nonpositive_price", c("pricepaid") <= 0),
         ("null_commission", c("commission").isNull()),
         ("negative_commission", c("commission") < 0),
-        ("unknown_date", c("_date").isNull()),
-        ("unknown_listing", c("_listing").isNull()),
-        ("unknown_seller", c("_seller").isNull()),
-        ("unknown_buyer", c("_buyer").isNull()),
-        ("unknown_event", c("_event").isNull()),
+        ("unknown_date", unknown("dateid", "_no_date")),
+        ("unknown_listing", unknown("listid", "_no_listing")),
+        ("unknown_seller", unknown("sellerid", "_no_seller")),
+        ("unknown_buyer", unknown("buyerid", "_no_buyer")),
+        ("unknown_event", unknown("eventid", "_no_event")),
     ]
     return flagged.select(*sales.columns, failed_checks((n, F.coalesce(cond, F.lit(False))) for n, cond in checks).alias("reasons"))
 
