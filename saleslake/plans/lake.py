@@ -249,11 +249,26 @@ def run_lake(
         else:
             action()
             _record_step(lake, run, step, table)
+        if step in LAYER_ENDS:
+            write_layer_audit(lake, run, LAYER_ENDS[step])
         if step == stop_after:
             raise LakeStopped(f"stopped after {step}")
     return report_from_gold(lake)
 
 
+# The last step of each layer, and the table-name pattern of that layer.
+LAYER_ENDS = {"bronze_sales": "raw_*", "silver_sales": "refined_*", "gold_sales_by_date": "agg_*"}
+
+
+def audit_location(lake: Lake, run: str, pattern: str) -> str:
+    return f"{_run_log(lake, run)}/audit/{pattern.rstrip('*').rstrip('_') or 'all'}"
+
+
+def write_layer_audit(lake: Lake, run: str, pattern: str) -> None:
+    """Store the row count of every table of a finished layer with the run's records."""
+    layer_audit(lake, pattern).coalesce(1).write.mode("overwrite").parquet(audit_location(lake, run, pattern))
+
+
 def full_refresh(lake: Lake, source: tables.SourceTables) -> DataFrame:
     """Rerun every step of the lake, replacing each table."""
     for _step, _table, _layout, action in lake_steps(lake, source):

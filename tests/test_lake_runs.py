@@ -100,3 +100,13 @@ def test_error_mode_refuses_existing_table(spark):
     with pytest.raises(RuntimeError):
         lk.write(df, "t", lk.location("silver", "t"), mode="error")
     assert lk.read("t").count() == 1
+
+
+def test_run_stores_an_audit_per_layer(spark, sf0001):
+    lk = new_lake(spark)
+    lake.run_lake(lk, SourceTables(spark, sf0001), run="audited")
+    stored = {}
+    for pattern in lake.LAYER_ENDS.values():
+        for r in spark.read.parquet(lake.audit_location(lk, "audited", pattern)).collect():
+            stored[r.table_name] = r.row_count
+    assert stored == {r.table_name: r.row_count for r in lake.layer_audit(lk).collect()}
