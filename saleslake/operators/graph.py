@@ -102,13 +102,14 @@ def trade_network_components(sales: DataFrame) -> DataFrame:
 
 
 def influence_rank(
-    sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 300
+    sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 300, check_every: int = 4
 ) -> DataFrame:
     """PageRank over buyer-to-seller links weighted by the number of sales.
 
     rank(v) = (1-d)/N + d * (sum over links u->v of rank(u) * w / W(u) + D/N),
     with D the rank held by users who never bought.  Power iteration from
-    the uniform vector stops when the L1 change falls below ``tolerance``.
+    the uniform vector stops when the L1 change of a round falls below
+    ``tolerance``; the change is measured every ``check_every`` rounds.
     """
     require_checkpoint_dir(sales)
     once = one_per_key(sales, "salesid").select("buyerid", "sellerid")
@@ -125,7 +126,7 @@ def influence_rank(
     )
     n = nodes.count()
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
+    for round_number in range(1, max_rounds + 1):
         dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = (
             transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
@@ -144,12 +145,15 @@ def influence_rank(
             )
             .checkpoint()
         )
-        change = (
-            updated.alias("x").join(ranks.alias("y"), "node")
-            .select(F.sum(F.abs(F.col("x.rank") - F.col("y.rank"))))
-            .first()[0]
-        )
-        ranks = updated
-        if change < tolerance:
-            break
+        if round_number % check_every == 0 or round_number == max_rounds:
+            change = (
+                updated.alias("x").join(ranks.alias("y"), "node")
+                .select(F.sum(F.abs(F.col("x.rank") - F.col("y.rank"))))
+                .first()[0]
+            )
+            ranks = updated
+            if change < tolerance:
+                break
+        else:
+            ranks = updated
     return ranks.select(F.col("node").alias("userid"), "rank")
