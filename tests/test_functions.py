@@ -8,6 +8,7 @@ from saleslake.functions.dates import micros_between, month_abbreviation, utc_in
 
 
 def test_month_to_int_is_exact(spark):
+    # Made-up month texts for the test, including padded and re-cased ones.
     months = ["JAN", "DEC", "Jan", " DEC", "SEP ", "may", None, ""]
     df = spark.createDataFrame([(m,) for m in months], "month string")
     got = [r[0] for r in df.select(month_to_int("month")).collect()]
@@ -20,11 +21,13 @@ def test_month_abbreviation(spark):
 
 
 def test_full_name_is_null_when_a_part_is_null(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("Ann", "Lee"), ("Cy", None), (None, "Kim"), (" Bo", "Kim ")], "f string, l string")
     assert [r[0] for r in df.select(full_name("f", "l")).collect()] == ["Ann Lee", None, None, " Bo Kim "]
 
 
 def test_money_rounds_half_away_from_zero(spark):
+    # Made-up prices, quantities and commissions for the test.
     rows = [(D("0.05"), 1, D("0.01")), (D("333.33"), 3, D("0.00")), (D("10.00"), None, D("1.00")), (D("0.00"), 0, D("0.00"))]
     df = spark.createDataFrame(rows, "p decimal(8,2), q int, c decimal(8,2)")
     amount = sale_amount("p", "q")

@@ -42,6 +42,7 @@ def test_registered_resume_job(spark, sf0001):
 
 
 def test_interrupted_write_leaves_previous_table(spark, sf0001):
+    # Made-up rows; the second write fails part-way on purpose.
     lk = new_lake(spark)
     good = spark.createDataFrame([(1,), (2,)], "x int")
     lk.write(good, "t", lk.location("silver", "t"))
