@@ -88,8 +88,9 @@ def test_stratified_sample_is_the_k_smallest_keys(spark):
     assert got == want
 
 
-def test_components_match_sql(spark, sf0001):
-    assert_matches_sql(analytics.trade_network_components(spark, sf0001), sf0001, analytics.TRADE_NETWORK_COMPONENTS_SQL)
+def test_components_match_sql(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        assert_matches_sql(analytics.trade_network_components(spark, folder), folder, analytics.TRADE_NETWORK_COMPONENTS_SQL)
 
 
 def test_components_on_a_made_up_graph(spark):
