@@ -241,8 +241,11 @@ def run_lake(
     write that was interrupted never became visible, so it is simply redone.
     ``stop_after`` ends the run after the named step with :class:`LakeStopped`.
     """
+    steps = lake_steps(lake, source)
+    if stop_after is not None and stop_after not in {s[0] for s in steps}:
+        raise ValueError(f"unknown lake step {stop_after!r}")
     done = completed_steps(lake, run)
-    for step, table, layout, action in lake_steps(lake, source):
+    for step, table, layout, action in steps:
         if step in done:
             if not lake.exists(table):
                 lake.register(table, done[step][1], layout)

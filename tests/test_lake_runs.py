@@ -111,3 +111,10 @@ def test_run_stores_an_audit_per_layer(spark, sf0001):
         for r in spark.read.parquet(lake.audit_location(lk, "audited", pattern)).collect():
             stored[r.table_name] = r.row_count
     assert stored == {r.table_name: r.row_count for r in lake.layer_audit(lk).collect()}
+
+
+def test_unknown_stop_step_is_refused(spark, sf0001):
+    lk = new_lake(spark)
+    with pytest.raises(ValueError):
+        lake.run_lake(lk, SourceTables(spark, sf0001), stop_after="silver_nothing")
+    assert lk.tables() == []
