@@ -55,3 +55,27 @@ def test_source_scans_read_only_needed_columns(spark, sf0001):
         "ReadSchema: struct<salesid:bigint,sellerid:bigint,qtysold:int,pricepaid:decimal(8,2),"
         "commission:decimal(8,2),saletime:timestamp_ntz>"
     ]
+
+
+def _formatted_plan(df):
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def test_orphan_report_scans_each_table_once_per_role(spark, sf0001):
+    plan = _formatted_plan(quality.orphan_key_report(spark, sf0001))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "ticket_sales.parquet" in line]
+    assert len(scans) == 2
+
+
+def test_partitioned_gold_write_is_rebalanced(spark, sf0001):
+    from saleslake.operators.enrich import by_category_projection
+    from saleslake.operators.layout import rebalance_for_write
+
+    rows = rebalance_for_write(by_category_projection(lake.enriched_sales(spark, sf0001)), ["catgroup", "catname"])
+    assert "RebalancePartitions" in rows._jdf.queryExecution().analyzed().toString()
