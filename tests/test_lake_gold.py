@@ -17,3 +17,17 @@ def test_monthly_sales_order_and_values(spark, sf001):
 def test_gold_tables_match_sql(spark, sf0001):
     assert_matches_sql(lake.gold_sales_by_category(spark, sf0001), sf0001, lake.GOLD_SALES_BY_CATEGORY_SQL)
     assert_matches_sql(lake.gold_sales_by_date(spark, sf0001), sf0001, lake.GOLD_SALES_BY_DATE_SQL)
+
+
+def test_enriched_sales_without_broadcast_joins(spark, odd):
+    # The join strategy used when dimensions are too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = lake.enriched_sales(spark, odd)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert_matches_sql(df, odd, lake.ENRICHED_SALES_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
