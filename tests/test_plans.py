@@ -79,3 +79,23 @@ def test_partitioned_gold_write_is_rebalanced(spark, sf0001):
 
     rows = rebalance_for_write(by_category_projection(lake.enriched_sales(spark, sf0001)), ["catgroup", "catname"])
     assert "RebalancePartitions" in rows._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("job_and_sql", ["scalper_detection", "venue_fill_rate", "sales_changes_merge", "sales_validation_quarantine"])
+def test_results_do_not_depend_on_broadcasting(spark, odd, job_and_sql):
+    from saleslake.plans import changes
+    from tests.oracle import assert_matches_sql
+
+    job, sql = {
+        "scalper_detection": (reports.scalper_detection, reports.SCALPER_DETECTION_SQL),
+        "venue_fill_rate": (reports.venue_fill_rate, reports.VENUE_FILL_RATE_SQL),
+        "sales_changes_merge": (changes.sales_changes_merge, changes.SALES_CHANGES_MERGE_SQL),
+        "sales_validation_quarantine": (quality.sales_validation_quarantine, quality.SALES_VALIDATION_QUARANTINE_SQL),
+    }[job_and_sql]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_matches_sql(job(spark, odd), odd, sql)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
