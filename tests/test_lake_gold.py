@@ -31,3 +31,22 @@ def test_enriched_sales_without_broadcast_joins(spark, odd):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_enriched_sales_with_forced_skew_splitting(spark, odd):
+    # Sort-merge joins with every partition treated as skewed and split, as hot keys are on a cluster.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert_matches_sql(lake.enriched_sales(spark, odd), odd, lake.ENRICHED_SALES_SQL)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
