@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.llm import decontamination, ngram_join, packing, quality_ledger, surrogates, token_files
+from saleslake.llm import (
+    decontamination, language_id, ngram_join, packing, quality_classifier, quality_ledger, surrogates, token_files,
+)
 from saleslake.llm.staging import shared_folder
 
 #: Key of the surrogates in jobs that are not given one; set a secret of your own for data that leaves the house.
@@ -70,3 +72,25 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 90% alike."""
     return ngram_join.near_duplicate_groups(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def _remainder(divisor: int):
+    """A document's share of a fixed split by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    model = language_id.train(documents.where(_remainder(3) != 1))
+    return language_id.predict(documents, *model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade of every document: 2 for good prose without abuse, 1 for a failing on one count, 0 on both."""
+    documents = _table(spark, folder, "documents")
+    ratings = _table(spark, folder, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    graded = quality_classifier.grade(documents, *quality_classifier.train(documents, ratings))
+    return graded.withColumn("kept", F.col("p_top") >= 0.5)

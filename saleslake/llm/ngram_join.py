@@ -34,17 +34,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.staging import shared_folder, stage
+from saleslake.llm.vectors import SCHEMA, summed_vectors, vector_blocks
 from saleslake.llm.word_arrays import blocks, mix, shingle_sets
 from saleslake.operators.graph import connected_components
 
 #: Shingle frequencies are counted in 2**FREQUENCY_BITS buckets, so the table
 #: that orders shingles has this fixed size whatever the corpus.
 FREQUENCY_BITS = 20
-BLOCK_BUCKETS = 1 << 12
 #: Partners that a document meets per shared shingle in the first sample, and the samples' growth.
 FIRST_PARTNERS, PARTNER_GROWTH = 4, 8
 
-PROFILE = "doc_id long, n_shingles long, digest binary, block int, counts binary"
+PROFILE = f"doc_id long, n_shingles long, digest binary, {SCHEMA}"
 
 
 def _lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
@@ -60,6 +60,7 @@ def _digests(shingles: np.ndarray, firsts: np.ndarray) -> list[bytes]:
 
 def _profile(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "n_shingles", "digest", "name", "block", "counts"]
         counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint32)
         for batch in batches:
             for first, texts in blocks(batch.column("text")):
@@ -68,48 +69,23 @@ def _profile(width: int):
                     (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(counts)
                 ).astype(np.uint32)
                 n = len(texts)
+                ids = batch.column("doc_id").slice(first, n).cast(pa.int64())
+                none = [pa.nulls(n, t) for t in (pa.string(), pa.int32(), pa.binary())]
                 yield pa.record_batch(
-                    [
-                        batch.column("doc_id").slice(first, n).cast(pa.int64()),
-                        pa.array(np.diff(firsts).astype(np.int64)),
-                        pa.array(_digests(shingles, firsts), pa.binary()),
-                        pa.nulls(n, pa.int32()),
-                        pa.nulls(n, pa.binary()),
-                    ],
-                    names=["doc_id", "n_shingles", "digest", "block", "counts"],
+                    [ids, pa.array(np.diff(firsts).astype(np.int64)), pa.array(_digests(shingles, firsts), pa.binary()), *none], names=names
                 )
-        rows = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, BLOCK_BUCKETS)) if part.any()]
-        yield pa.record_batch(
-            [
-                pa.nulls(len(rows), pa.int64()),
-                pa.nulls(len(rows), pa.int64()),
-                pa.nulls(len(rows), pa.binary()),
-                pa.array([r[0] for r in rows], pa.int32()),
-                pa.array([r[1] for r in rows], pa.binary()),
-            ],
-            names=["doc_id", "n_shingles", "digest", "block", "counts"],
-        )
+        table = vector_blocks({"shingles": counts})
+        none = [pa.nulls(len(table), t) for t in (pa.int64(), pa.int64(), pa.binary())]
+        yield pa.record_batch([*none, *table.columns], names=names)
 
     return run
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-            part = np.frombuffer(counts.as_buffer(), np.uint32)
-            sums[block] = sums.get(block, np.zeros(BLOCK_BUCKETS, np.uint64)) + part
-    ranks = {k: np.ceil(np.log2(v.astype(np.float64) + 1)).astype(np.uint8).tobytes() for k, v in sums.items()}
-    yield pa.record_batch([pa.array(list(ranks), pa.int32()), pa.array(list(ranks.values()), pa.binary())], names=["block", "ranks"])
-
-
 def _frequency_ranks(profile: DataFrame) -> np.ndarray:
     """Rounded log2 frequency of each bucket of shingles: one byte a bucket."""
-    summed = profile.where("block is not null").select("block", "counts").repartition("block").mapInArrow(_add_blocks, "block int, ranks binary")
-    ranks = np.zeros((1 << FREQUENCY_BITS) // BLOCK_BUCKETS * BLOCK_BUCKETS, dtype=np.uint8).reshape(-1, BLOCK_BUCKETS)
-    for block, part in summed.collect():
-        ranks[block] = np.frombuffer(part, np.uint8)
-    return ranks.reshape(-1)
+    blocks_of = profile.where("block is not null").select("name", "block", "counts")
+    counts = summed_vectors(blocks_of, 1 << FREQUENCY_BITS).get("shingles", np.zeros(1 << FREQUENCY_BITS))
+    return np.ceil(np.log2(counts + 1)).astype(np.uint8)
 
 
 def _prefixes(width: int, percent: int, ranks):
