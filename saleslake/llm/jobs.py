@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import (
-    decontamination, language_id, ngram_join, packing, quality_classifier, quality_ledger, surrogates, token_files,
+    decontamination, language_id, ngram_join, packing, quality_classifier, quality_ledger, surrogates, token_files, warc,
 )
 from saleslake.llm.staging import shared_folder
 
@@ -94,3 +94,10 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     ratings = _table(spark, folder, "labels").select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
     graded = quality_classifier.grade(documents, *quality_classifier.train(documents, ratings))
     return graded.withColumn("kept", F.col("p_top") >= 0.5)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives and list what reading them back gives."""
+    target = shared_folder(spark, "archives")
+    archives = warc.write_archives(warc.with_first_copy(_table(spark, folder, "pages")), target)
+    return warc.read_archives(archives, target).drop("payload")

@@ -34,7 +34,7 @@ from saleslake.llm.word_arrays import blocks
 NO_ID = np.iinfo(np.int64).min
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
+def open_folder(location: str) -> tuple[fs.FileSystem, str]:
     """The file system and plain path of a folder given as a path or URI."""
     if location.startswith("file:"):
         return fs.LocalFileSystem(), "/" + location[5:].lstrip("/")
@@ -51,7 +51,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         encoder = WordEncoder(tokenizer, keeps_spaces=False)
         kind = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         end = np.array([end_id], dtype="<u4").tobytes()
-        files, path = _open(folder)
+        files, path = open_folder(folder)
         files.create_dir(path, recursive=True)
         name = f"part-{uuid.uuid4().hex}"
         ids, ends, total = [], [], 0
@@ -93,7 +93,7 @@ def read_token_files(spark: SparkSession, folder: str, parts: DataFrame) -> Data
             return np.frombuffer(source.read(), dtype=kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _open(folder)
+        files, path = open_folder(folder)
         for number in (n for batch in batches for n in batch.column("id").to_pylist()):
             name, width, base = contents[number]
             table = mapped(files, f"{path}/{name}.offsets", "<i8").reshape(-1, 2)
