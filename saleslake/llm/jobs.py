@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import (
-    decontamination, language_id, ngram_join, packing, quality_classifier, quality_ledger, surrogates, token_files, warc,
+    decontamination, hidden_markov, language_id, ngram_join, packing, quality_classifier, quality_ledger, surrogates, token_files, warc,
 )
 from saleslake.llm.staging import shared_folder
 
@@ -101,3 +101,12 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     target = shared_folder(spark, "archives")
     archives = warc.write_archives(warc.with_first_copy(_table(spark, folder, "pages")), target)
     return warc.read_archives(archives, target).drop("payload")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a hidden Markov model learnt from nine tenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (_remainder(10) == 0).alias("held_out"))
+    training = documents.where(~F.col("held_out"))
+    counts = hidden_markov.count_words(training)
+    words = hidden_markov.vocabulary(counts)
+    return hidden_markov.score(documents, counts, words, hidden_markov.train(training, words))

@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 _rng = np.random.default_rng(20240229)
-_BYTE = _rng.integers(1, 2**64, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]
+BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -70,7 +70,7 @@ def split_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     up, down = _powers_for(len(raw))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[raw] * up[: len(raw)], out=sums[1:])
+    np.cumsum(BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
