@@ -5,7 +5,9 @@ collected per node.  Each round's result is checkpointed (reliably, to the
 session's checkpoint folder) so lineage stays one round long and a lost
 executor costs at most one round.  Hub users (a reseller in a few percent of
 all sales) only ever appear as aggregation keys, which Spark combines
-map-side, or as join keys, which adaptive execution splits when skewed.
+map-side, or as join keys.  An aggregate is checkpointed before it is joined:
+adaptive execution splits a skewed join only when both sides come straight
+from a shuffle.
 """
 
 from __future__ import annotations
@@ -53,14 +55,14 @@ def _normalise(pairs: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
     d = _both_ways(edges)
-    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return _normalise(d.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     d = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    smallest = d.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = d.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     linked = d.join(smallest, "u")
     return _normalise(
         linked.select(F.col("v").alias("x"), F.col("m").alias("y")).unionByName(
@@ -69,6 +71,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes: equal for equal edge sets, whatever their order."""
+    hashes = F.xxhash64("a", "b"), F.xxhash64("b", "a", F.lit(1))
+    return tuple(edges.agg(F.count(F.lit(1)), *[F.sum(h.cast("decimal(20,0)")) for h in hashes]).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): the smallest node id in each node's connected component.
 
@@ -78,11 +86,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     require_checkpoint_dir(edges)
     current = edges.checkpoint()
-    for _ in range(max_rounds):
-        updated = _small_star(_large_star(current)).checkpoint()
-        changed = updated.exceptAll(current).limit(1).count() + current.exceptAll(updated).limit(1).count()
-        current = updated
-        if changed == 0:
+    state = _fingerprint(current)
+    for _ in range(max_rounds if state[0] else 1):
+        current = _small_star(_large_star(current)).checkpoint()
+        before, state = state, _fingerprint(current)
+        if state == before:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

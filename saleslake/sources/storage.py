@@ -54,6 +54,12 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path))
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller made in this run."""
+    fs, path = _fs_and_path(spark, location)
+    fs.delete(path, True)
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Fully qualified form of a location (adds the scheme, resolves ``..``)."""
     fs, path = _fs_and_path(spark, location)
