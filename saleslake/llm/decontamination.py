@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.llm.columns import let, lower_ascii, words_of
-from saleslake.llm.staging import stage
+from saleslake.llm.staging import discard, stage
 
 SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 WINDOW = 10
@@ -91,7 +91,7 @@ def _candidates(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .where("key.n > 0")
         .select("window_id", "length", "key.shingle", "key.place")
     )
-    return (
+    candidates = (
         found.join(rarest, "shingle")
         .where(F.col("pos") >= F.col("place"))
         .select("doc_id", "window_id", (F.col("pos") - F.col("place")).alias("start"))
@@ -99,6 +99,9 @@ def _candidates(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "words", "items")).alias("candidates"))
     )
+    staged = stage(candidates, "passage-candidates")
+    discard(found, windows, keys, wanted)
+    return staged
 
 
 def _verified(w: Column, candidates: Column) -> Column:
@@ -138,11 +141,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sorted as strings; items without an id count as hits but are not listed,
     and documents without an id are not searched.
     """
-    return _searched(documents, stage(_candidates(documents, benchmark), "passage-candidates"), "left")
+    return _searched(documents, _candidates(documents, benchmark), "left")
 
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents``, unchanged, that hold no benchmark passage."""
-    candidates = stage(_candidates(documents, benchmark), "passage-candidates")
+    candidates = _candidates(documents, benchmark)
     hit = stage(_searched(documents, candidates, "inner").where("n_hit > 0").select("doc_id").distinct(), "contaminated")
     return documents.join(hit, "doc_id", "left_anti").select(documents.columns)

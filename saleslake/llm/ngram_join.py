@@ -15,8 +15,8 @@ prefix join:
 
 A group of thousands of near copies would give millions of pairs.  Only the
 groups' connectivity is asked for, so candidates are compared in growing
-samples: each document meets a few others of every shingle it shares, linked
-documents merge, and the next, larger sample pairs only documents that are not
+samples: each document first meets one leader per shingle it shares, linked
+documents merge, and the next, larger samples pair only documents that are not
 in one component yet.  It ends when every pair has been compared or has become
 connected, so the components are exact.
 
@@ -30,10 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.staging import shared_folder, stage
+from saleslake.llm.staging import discard, shared_folder, stage
 from saleslake.llm.vectors import SCHEMA, summed_vectors, vector_blocks
 from saleslake.llm.word_arrays import blocks, mix, shingle_sets
 from saleslake.operators.graph import connected_components
@@ -41,7 +41,7 @@ from saleslake.operators.graph import connected_components
 #: Shingle frequencies are counted in 2**FREQUENCY_BITS buckets, so the table
 #: that orders shingles has this fixed size whatever the corpus.
 FREQUENCY_BITS = 20
-#: Partners that a document meets per shared shingle in the first sample, and the samples' growth.
+#: Partners that a document meets per shared shingle after the leader, and the samples' growth.
 FIRST_PARTNERS, PARTNER_GROWTH = 4, 8
 
 PROFILE = f"doc_id long, n_shingles long, digest binary, {SCHEMA}"
@@ -114,44 +114,99 @@ def _prefixes(width: int, percent: int, ranks):
     return run
 
 
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in blocks(batch.column("text")):
-                shingles, firsts = shingle_sets(texts, width)
-                ids = batch.column("doc_id").slice(first, len(texts)).cast(pa.int64())
-                yield pa.record_batch([ids, _lists(shingles, firsts)], names=["doc_id", "shingles"])
+def _id_slots(ids: pa.Array) -> np.ndarray:
+    values = ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+    return (mix(values) >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+
+def _mark_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks = np.zeros(1 << FREQUENCY_BITS)
+    for batch in batches:
+        marks[_id_slots(batch.column("id"))] = 1
+    yield vector_blocks({"ids": marks})
+
+
+#: Parts of the hash space in which a sketch counts a set's shingles.
+SKETCH = 256
 
-    return run
 
+def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """(doc_id, sketch, shingles) of the documents in ``pairs``.
 
-def _members(prefixes: DataFrame) -> DataFrame:
-    """(token, id, n, pos, g): documents by each prefix shingle that two or more of them share."""
-    keyed = prefixes.withColumn("group_key", F.struct("n", F.xxhash64("prefix"), F.hash("prefix")))
-    groups = keyed.groupBy("group_key").agg(
+    A table of id hashes, of fixed size, spares most other documents the work;
+    the few that it lets through find no pair in the joins that follow.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    marks = summed_vectors(ids.mapInArrow(_mark_ids, SCHEMA), 1 << FREQUENCY_BITS)
+    wanted = texts.sparkSession.sparkContext.broadcast(marks.get("ids", np.zeros(1 << FREQUENCY_BITS)) > 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted.value[_id_slots(batch.column("doc_id"))]))
+            for first, part in blocks(batch.column("text")):
+                shingles, firsts = shingle_sets(part, width)
+                ids = batch.column("doc_id").slice(first, len(part)).cast(pa.int64())
+                owner = np.repeat(np.arange(len(part)), np.diff(firsts))
+                counts = np.bincount(owner * SKETCH + (shingles >> np.uint64(56)).astype(np.int64), minlength=len(part) * SKETCH)
+                sketch = pa.array(np.minimum(counts, 2**31 - 1).astype(np.int32))
+                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * SKETCH), sketch)
+                yield pa.record_batch([ids, sketches, _lists(shingles, firsts)], names=["doc_id", "sketch", "shingles"])
+
+    return stage(texts.mapInArrow(run, "doc_id long, sketch array<int>, shingles array<long>"), "compared-sets")
+
+
+def _shared_shingles(prefixes: DataFrame) -> DataFrame:
+    """(group_key, token, n, pos, g): groups by each prefix shingle that two or more documents share."""
+    groups = prefixes.groupBy("group_key").agg(
         F.count(F.lit(1)).alias("documents"), F.first("prefix").alias("prefix"), F.first("n").alias("n")
     )
     tokens = groups.select("group_key", "documents", "n", F.posexplode("prefix").alias("pos", "token"))
     shared = tokens.groupBy("token").agg(F.sum("documents").alias("g")).where("g > 1")
-    met = stage(tokens.join(shared, "token").select("token", "group_key", "n", "pos", "g"), "shared-shingles")
-    return met.join(keyed.select("group_key", F.col("doc_id").alias("id")), "group_key").select("token", "id", "n", "pos", "g")
+    return tokens.join(shared, "token").select("group_key", "token", "n", "pos", "g")
 
 
-def _pairs(members: DataFrame, percent: int, low: int, high: int) -> DataFrame:
-    """Pairs not yet compared or connected, one side among the sampled partners of their shingle."""
-    turn = (F.abs(F.xxhash64("id")) % F.lit(1 << 30)) * F.col("g") / F.lit(float(1 << 30))
-    placed = members.withColumn("turn", F.when(F.col("g") <= FIRST_PARTNERS, 0.0).otherwise(turn)).where(F.col("turn") >= low)
-    a, b = placed.alias("a"), placed.where(F.col("turn") < high).alias("b")
+def _near(percent: int) -> Column:
+    """The size and position filters for documents a and b that share a shingle, in different components."""
     needed = F.ceil(F.lit(percent) * (F.col("a.n") + F.col("b.n")) / F.lit(100 + percent))
-    near = (
+    return (
         (F.col("a.token") == F.col("b.token"))
         & (F.col("a.component") != F.col("b.component"))
-        & ((F.col("a.turn") >= high) | (F.col("a.id") < F.col("b.id")))
         & (F.col("a.n") - F.col("a.pos") >= needed)
         & (F.col("b.n") - F.col("b.pos") >= needed)
         & (F.least("a.n", "b.n") >= needed)
     )
-    return a.join(b, near).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def _ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def _leader_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Every document with one leader per shared shingle; similar shingles tend to have the same leader."""
+    place = F.struct(F.xxhash64("id").alias("order"), "id", "component", "n", "pos")
+    leaders = stage(members.groupBy("token").agg(F.min(place).alias("first")).select("token", "first.*"), "leaders")
+    return _ordered_pairs(members.alias("a").join(leaders.alias("b"), _near(percent)))
+
+
+def _sampled_pairs(members: DataFrame, percent: int, low: int, high: int) -> DataFrame:
+    """Pairs with one side among the partners numbered ``low`` to ``high``, on average, of their shingle."""
+    turn = (F.abs(F.xxhash64("id")) % F.lit(1 << 30)) * F.col("g") / F.lit(float(1 << 30))
+    placed = members.withColumn("turn", F.when(F.col("g") <= FIRST_PARTNERS, 0.0).otherwise(turn)).where(F.col("turn") >= low)
+    once = (F.col("a.turn") >= high) | (F.col("a.id") < F.col("b.id"))
+    return _ordered_pairs(placed.alias("a").join(placed.where(F.col("turn") < high).alias("b"), _near(percent) & once))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches leave room for the similarity: two sets share no more than their parts' smaller counts."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y"))
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda t, n: t + n)
+
+    shared = total(F.zip_with("x", "y", lambda m, n: F.least(m, n)))
+    enough = shared * (100 + percent) >= percent * (total(F.col("x")) + total(F.col("y")))
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -165,6 +220,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (id, component) after joining the components that ``links`` connect."""
+    known = labels.select("id", "component")
+    edges = (
+        links.join(known.select(F.col("id").alias("a"), F.col("component").alias("u")), "a")
+        .join(known.select(F.col("id").alias("b"), F.col("component").alias("v")), "b")
+        .select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"))
+        .where("a < b").distinct()
+    )
+    merged = connected_components(labels.select(F.col("component").alias("node")).distinct(), edges)
+    return stage(
+        labels.join(merged.withColumnRenamed("component", "merged"), F.col("component") == F.col("node"))
+        .select("id", F.col("merged").alias("component")),
+        "labels",
+    )
+
+
 def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents``.
 
@@ -184,48 +256,39 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     prefixes = stage(
         texts.mapInArrow(_prefixes(width, percent, ranks), "doc_id long, digest binary, n long, prefix array<long>")
         .join(sets_of.select(F.col("digest"), F.col("id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-        .dropDuplicates(["digest"]),
+        .dropDuplicates(["digest"])
+        .withColumn("group_key", F.struct("n", F.xxhash64("prefix"), F.hash("prefix"))),
         "prefixes",
     )
-    members = stage(_members(prefixes), "members")
-    labels = stage(members.select("id").distinct().withColumn("component", F.col("id")), "labels")
-    sets = stage(
-        texts.join(labels.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-            _sets(width), "doc_id long, shingles array<long>"
-        ).dropDuplicates(["doc_id", "shingles"]),
-        "candidate-sets",
+    shared = stage(_shared_shingles(prefixes), "shared-shingles")
+    members = stage(
+        shared.join(prefixes.select("group_key", F.col("doc_id").alias("id")), "group_key").drop("group_key"), "members"
     )
-
-    low, high = 0, FIRST_PARTNERS
+    discard(prefixes, shared)
+    labels = stage(members.select("id").distinct().withColumn("component", F.col("id")), "labels")
+    low, high = 0, 0
     while True:
-        labelled = members.join(labels, "id")
-        if low:
-            mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-            labelled = labelled.where(F.col("g") > low).join(mixed.select("token"), "token", "left_semi")
-        labelled = stage(labelled, "open-members")
+        labelled = members.where(F.col("g") > low).join(labels, "id")
+        mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        labelled = stage(labelled.join(mixed.select("token"), "token", "left_semi"), "open-members")
         largest = labelled.agg(F.max("g")).first()[0]
         if largest is None:
             break
-        links = stage(_verified(stage(_pairs(labelled, percent, low, high), "pairs"), sets, percent), "links")
-        known = labels.select(F.col("id"), F.col("component"))
-        edges = (
-            links.join(known.select(F.col("id").alias("a"), F.col("component").alias("u")), "a")
-            .join(known.select(F.col("id").alias("b"), F.col("component").alias("v")), "b")
-            .select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"))
-            .where("a < b").distinct()
-        )
-        nodes = labels.select(F.col("component").alias("node")).distinct()
-        merged = connected_components(nodes, edges).withColumnRenamed("component", "merged")
-        labels = stage(
-            labels.join(merged, labels["component"] == merged["node"]).select("id", F.col("merged").alias("component")), "labels"
-        )
+        pairs = stage(_sampled_pairs(labelled, percent, low, high) if high else _leader_pairs(labelled, percent), "pairs")
+        sets = _sets_of(texts, pairs, width)
+        possible = stage(_possible(pairs, sets, percent), "possible-pairs")
+        links = stage(_verified(possible, sets, percent), "links")
+        merged = _merged(labels, links)
+        discard(labelled, pairs, possible, sets, links, labels)
+        labels = merged
         if largest <= high:
             break
-        low, high = high, high * PARTNER_GROWTH
+        low, high = high, high * PARTNER_GROWTH or FIRST_PARTNERS
 
     components = stage(
         sets_of.join(labels, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id")), "components"
     )
+    discard(members, labels, sets_of)
     return rows.join(components, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslake.sources.storage import qualify
+from saleslake.sources.storage import qualify, remove_folder
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,4 +36,12 @@ def stage(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """
     folder = shared_folder(df.sparkSession, purpose)
     df.write.option("compression", compression).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    staged = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folders[staged] = folder
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove the tables behind results of ``stage`` that no later plan reads."""
+    for df in staged:
+        remove_folder(df.sparkSession, _folders.pop(df))
