@@ -19,19 +19,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.word_arrays import blocks, shingle_sets
+from saleslake.llm.word_arrays import SPACE, blocks, split_words, text_bytes, word_hashes
 
 WEIGHT_BITS = 22
 SAMPLE = 20_000
-#: A word must occur in so many rated documents to get a weight.
-LEAST_DOCUMENTS = 4
+#: A word gets a weight only if the mean grade of its documents is so many standard errors
+#: from the overall mean; otherwise rare words would learn the sample by heart.
+LEAST_DEVIATION = 4.0
 STEPS, RATE, DECAY = 200, 0.05, 2e-5
 
 
+_NOT_LETTERS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Weight numbers of the distinct words of each text, and each text's first one, with the end."""
-    words, firsts = shingle_sets(texts, 1)
-    return (words >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64), firsts
+    """Weight numbers of the distinct words of each text, and each text's first one, with the end.
+
+    Words count both as they stand, which shows stray signs, and without punctuation.
+    """
+    raw, bounds = text_bytes(texts)
+    found, owners = [], []
+    for separates in (SPACE, _NOT_LETTERS):
+        starts, ends, firsts = split_words(raw, bounds, separates)
+        found.append((word_hashes(raw, starts, ends) >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64))
+        owners.append(np.repeat(np.arange(len(texts)), np.diff(firsts)))
+    both = np.unique(np.concatenate(owners) << WEIGHT_BITS | np.concatenate(found))
+    return both & ((1 << WEIGHT_BITS) - 1), np.searchsorted(both >> WEIGHT_BITS, np.arange(len(texts) + 1))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -41,9 +54,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def fit(numbers: np.ndarray, owner: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(weight numbers, weights, thresholds) by Adam on the mean log-likelihood of the grades."""
     used, place = np.unique(numbers, return_inverse=True)
-    common = np.bincount(place) >= LEAST_DOCUMENTS
-    keep = common[place]
-    used, place, owner = used[common], (np.cumsum(common) - 1)[place[keep]], owner[keep]
+    surplus = np.bincount(place, (grades - grades.mean())[owner], minlength=len(used))
+    telling = np.abs(surplus) >= LEAST_DEVIATION * max(grades.std(), 1e-9) * np.sqrt(np.bincount(place, minlength=len(used)))
+    keep = telling[place]
+    used, place, owner = used[telling], (np.cumsum(telling) - 1)[place[keep]], owner[keep]
     top, n = int(grades.max(initial=1)), len(grades)
     weights = np.zeros(len(used))
     above = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)

@@ -14,8 +14,8 @@ import pyarrow as pa
 _rng = np.random.default_rng(20240229)
 BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 #: Bytes hashed at once; bounds the memory of a batch of long texts.
@@ -52,9 +52,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_words(raw: np.ndarray, bounds: np.ndarray, separates: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end) of every word in ``raw`` and the first word's number of each text, with the end."""
-    inside = ~_SPACE[raw]
+    inside = ~separates[raw]
     previous = np.zeros(len(raw), dtype=bool)
     previous[1:] = inside[:-1]
     cuts = bounds[(bounds > 0) & (bounds < len(raw))]
