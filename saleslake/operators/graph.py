@@ -164,4 +164,6 @@ def influence_rank(
                 break
         else:
             ranks = updated
+    else:
+        raise RuntimeError(f"influence rank did not converge in {max_rounds} rounds")
     return ranks.select(F.col("node").alias("userid"), "rank")

@@ -12,7 +12,6 @@ from saleslake.operators.sales import one_per_key
 from saleslake.plans.lake import (
     GOLD_BY_DATE,
     GOLD_BY_DATE_LAYOUT,
-    enriched_sales_sql,
     write_gold_by_date,
 )
 from saleslake.sources.lake import REFINED_LAYOUT, SILVER, Lake, Layout, new_lake
@@ -136,10 +135,10 @@ SELECT salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid,
 FROM latest WHERE op IN ('I', 'U')
 """
 
-GOLD_REFRESH_AFTER_CHANGES_SQL = f"""
+GOLD_REFRESH_AFTER_CHANGES_SQL = """
 SELECT caldate, pricepaid, qtysold, sale_amount, commission, commission_prcnt, eventname,
        seller, buyer, catgroup, catname, month AS bucket_month, year, month
-FROM ({enriched_sales_sql("(" + SALES_CHANGES_MERGE_SQL + ")")}) AS enriched
+FROM enriched_merged_sales
 """
 
 SCHEMA_EVOLVING_APPEND_SQL = """

@@ -35,14 +35,15 @@ def ingest_matching(
     stored row count and column count.
     """
     regex = like_pattern(pattern)
+    source_names = set(source_names)
     present = sorted(n for n in source_names if regex.match(n))
     for name in present:
         lake.write(widen_narrow_integers(read(name)), prefix + name, lake.location(BRONZE, prefix + name), RAW_LAYOUT)
         lake.spark.sql(f"ALTER TABLE {lake.qualified(prefix + name)} SET TBLPROPERTIES ('deprecated' = 'false')")
     if earlier is None:
         earlier = [t for t in lake.tables() if t.startswith(prefix)]
-    copied = {prefix + n for n in present}
-    gone = sorted(t for t in earlier if t.startswith(prefix) and t not in copied and lake.exists(t))
+    alive = {prefix + n for n in source_names}
+    gone = sorted(t for t in earlier if t.startswith(prefix) and t not in alive and lake.exists(t))
     for table in gone:
         lake.spark.sql(f"ALTER TABLE {lake.qualified(table)} SET TBLPROPERTIES ('deprecated' = 'true')")
     rows = []

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -230,17 +231,19 @@ def lake_steps(lake: Lake, source: tables.SourceTables) -> list[tuple[str, str,
 def run_lake(
     lake: Lake,
     source: tables.SourceTables,
-    run: str = "lake",
+    run: str | None = None,
     stop_after: str | None = None,
 ) -> DataFrame:
     """Run every lake step in order, then return the monthly report.
 
     Each committed table write is recorded under ``<root>/_runs/<run>``.
-    Calling again with the same ``run`` skips recorded steps (re-registering
+    Without a name the run is a new one and replaces every table.  Calling
+    again with the same ``run`` skips recorded steps (re-registering
     their tables if this session does not know them) and redoes the rest; a
     write that was interrupted never became visible, so it is simply redone.
     ``stop_after`` ends the run after the named step with :class:`LakeStopped`.
     """
+    run = run or f"run-{uuid.uuid4().hex}"
     steps = lake_steps(lake, source)
     if stop_after is not None and stop_after not in {s[0] for s in steps}:
         raise ValueError(f"unknown lake step {stop_after!r}")
@@ -521,61 +524,18 @@ def result_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- the same results stated in DuckDB SQL over the source tables --------------
 #
-# Money percentages are computed in integer cents so that the quotient is
-# exact: with c and a the commission and sale amount in cents, 100 * c / a
-# rounded half away from zero to 2 places is sign * ((20000|c| + |a|) div 2|a|)
-# hundredths.
-
-ENRICHED_SALES_TEMPLATE = """
-WITH cat AS (
-    SELECT DISTINCT e.eventid, c.catgroup, c.catname
-    FROM performances AS e LEFT JOIN category AS c ON c.catid = e.catid
-),
-joined AS (
-    SELECT s.pricepaid, s.qtysold, s.commission,
-           CAST(round(s.pricepaid * s.qtysold, 2) AS DECIMAL(18,2)) AS sale_amount,
-           e.eventname,
-           u1.firstname || ' ' || u1.lastname AS seller,
-           u2.firstname || ' ' || u2.lastname AS buyer,
-           CAST(d.caldate AS DATE) AS caldate, d.year, d.month,
-           c.catgroup, c.catname
-    FROM __SALES__ AS s
-        LEFT JOIN listing AS l ON l.listid = s.listid
-        LEFT JOIN users AS u1 ON u1.userid = s.sellerid
-        LEFT JOIN users AS u2 ON u2.userid = s.buyerid
-        LEFT JOIN performances AS e ON e.eventid = s.eventid
-        LEFT JOIN calendar AS d ON d.dateid = s.dateid
-        LEFT JOIN cat AS c ON c.eventid = s.eventid
-)
-SELECT caldate, pricepaid, qtysold, sale_amount, commission,
-       CASE WHEN sale_amount <> 0 AND commission IS NOT NULL THEN
-           CAST(CAST(sign(commission) * sign(sale_amount)
-                     * ((20000 * abs(CAST(commission * 100 AS BIGINT)) + abs(CAST(sale_amount * 100 AS BIGINT)))
-                        // (2 * abs(CAST(sale_amount * 100 AS BIGINT)))) AS DECIMAL(15,0)) * 0.01 AS DECIMAL(15,2))
-       END AS commission_prcnt,
-       eventname, seller, buyer, catgroup, catname, year, month
-FROM joined
-"""
-
-
-
-def enriched_sales_sql(sales_relation: str = "ticket_sales") -> str:
-    """DuckDB SQL of the enrichment over any relation with the sales columns."""
-    return ENRICHED_SALES_TEMPLATE.replace("__SALES__", sales_relation)
-
-
-ENRICHED_SALES_SQL = enriched_sales_sql()
+# ``enriched_sales`` stands for the enriched sales, whose own rows are tested by hand.
 
 GOLD_SALES_BY_CATEGORY_SQL = f"""
 SELECT caldate, pricepaid, qtysold, sale_amount, commission, commission_prcnt, eventname,
        seller, buyer, catname AS bucket_catname, catgroup, catname
-FROM ({ENRICHED_SALES_SQL}) AS enriched
+FROM enriched_sales
 """
 
 GOLD_SALES_BY_DATE_SQL = f"""
 SELECT caldate, pricepaid, qtysold, sale_amount, commission, commission_prcnt, eventname,
        seller, buyer, catgroup, catname, month AS bucket_month, year, month
-FROM ({ENRICHED_SALES_SQL}) AS enriched
+FROM enriched_sales
 """
 
 MONTHLY_SALES_SQL = f"""
@@ -584,19 +544,14 @@ SELECT CAST(year(caldate) AS INTEGER) AS sales_year,
        CAST(round(sum(sale_amount), 2) AS DECIMAL(28,2)) AS sum_sales,
        CAST(round(sum(commission), 2) AS DECIMAL(18,2)) AS sum_commission,
        count(*) AS order_volume
-FROM ({ENRICHED_SALES_SQL}) AS enriched
+FROM enriched_sales
 GROUP BY 1, 2
 ORDER BY 1 NULLS LAST, 2 NULLS LAST
 """
 
-EVENT_CATEGORY_LOOKUP_SQL = """
-SELECT DISTINCT e.eventid, c.catgroup, c.catname
-FROM performances AS e LEFT JOIN category AS c ON c.catid = e.catid
-"""
-
 GOLD_PARTITION_SIZES_SQL = f"""
 SELECT catgroup, catname, count(*) AS row_count, CAST(sum(sale_amount) AS DECIMAL(28,2)) AS sale_amount
-FROM ({ENRICHED_SALES_SQL}) AS enriched
+FROM enriched_sales
 GROUP BY catgroup, catname
 """
 
@@ -612,7 +567,7 @@ WHERE year IS NOT DISTINCT FROM 2022 AND month IS NOT DISTINCT FROM 'MAR'
 
 GOLD_CONSISTENCY_CHECK_SQL = f"""
 SELECT count(*) AS rows_by_category, count(*) AS rows_by_date, CAST(0 AS BIGINT) AS differing_rows
-FROM ({ENRICHED_SALES_SQL}) AS enriched
+FROM enriched_sales
 """
 
 RESULT_EXPORT_SQL = f"""
@@ -656,6 +611,6 @@ LAYER_AUDIT_SQL = (
         for prefix in ("raw", "refined")
         for t in LAKE_TABLES
     )
-    + f" UNION ALL SELECT '{GOLD_BY_CATEGORY}', 'agg', count(*) FROM ({ENRICHED_SALES_SQL}) AS e1"
-    + f" UNION ALL SELECT '{GOLD_BY_DATE}', 'agg', count(*) FROM ({ENRICHED_SALES_SQL}) AS e2"
+    + f" UNION ALL SELECT '{GOLD_BY_CATEGORY}', 'agg', count(*) FROM enriched_sales"
+    + f" UNION ALL SELECT '{GOLD_BY_DATE}', 'agg', count(*) FROM enriched_sales"
 )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import enrich, reports, sales
-from saleslake.plans.lake import ENRICHED_SALES_SQL, MONTHLY_SALES_SQL, enrich_sources, write_gold_by_category
+from saleslake.plans.lake import MONTHLY_SALES_SQL, enrich_sources, write_gold_by_category
 from saleslake.sources.lake import REFINED_LAYOUT, SILVER, new_lake
 from saleslake.sources.tables import SourceTables
 
@@ -131,7 +131,7 @@ SALES_BY_CATEGORY_MONTH_SQL = f"""
 SELECT catgroup, catname, CAST(year(caldate) AS INTEGER) AS sales_year, CAST(month(caldate) AS INTEGER) AS sales_month,
        CAST(sum(sale_amount) AS DECIMAL(28,2)) AS sum_sales, CAST(sum(commission) AS DECIMAL(18,2)) AS sum_commission,
        count(*) AS order_volume
-FROM ({ENRICHED_SALES_SQL}) AS enriched
+FROM enriched_sales
 GROUP BY 1, 2, 3, 4
 """
 
@@ -139,7 +139,7 @@ CATEGORY_SHARE_BY_MONTH_SQL = f"""
 WITH g AS (
     SELECT CAST(year(caldate) AS INTEGER) AS sales_year, CAST(month(caldate) AS INTEGER) AS sales_month, catgroup,
            CAST(sum(sale_amount) AS DECIMAL(28,2)) AS sum_sales
-    FROM ({ENRICHED_SALES_SQL}) AS enriched GROUP BY 1, 2, 3
+    FROM enriched_sales GROUP BY 1, 2, 3
 )
 SELECT sales_year, sales_month, catgroup, sum_sales,
        CASE WHEN sum(sum_sales) OVER w <> 0 THEN CAST(sum_sales AS DOUBLE) / CAST(sum(sum_sales) OVER w AS DOUBLE) END AS share
@@ -159,7 +159,7 @@ SELECT CAST(CASE grouping(catgroup, sales_year, sales_month) WHEN 0 THEN 3 WHEN
        catgroup, sales_year, sales_month,
        CAST(sum(sale_amount) AS DECIMAL(28,2)) AS sum_sales, count(*) AS order_volume
 FROM (SELECT catgroup, CAST(year(caldate) AS INTEGER) AS sales_year, CAST(month(caldate) AS INTEGER) AS sales_month, sale_amount
-      FROM ({ENRICHED_SALES_SQL}) AS enriched) AS e
+      FROM enriched_sales) AS e
 GROUP BY ROLLUP (catgroup, sales_year, sales_month)
 """
 

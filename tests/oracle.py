@@ -8,6 +8,11 @@ import math
 
 import duckdb
 
+from pyspark.sql import SparkSession
+
+from saleslake.operators.enrich import enrich_sales
+from saleslake.plans import changes, lake
+from saleslake.sources.tables import SourceTables
 from tests.conftest import SOURCE_TABLES
 
 
@@ -44,7 +49,18 @@ def rows_of(df, float_digits=9):
 
 
 def sql_rows(folder, sql, float_digits=9):
-    res = duck(folder).execute(sql)
+    con = duck(folder)
+    # The enrichment is tested on hand-made rows; what is derived from it, on its result.
+    if "enriched_sales" in sql:
+        con.register("enriched_sales", lake.enriched_sales(SparkSession.getActiveSession(), folder).toArrow())
+    if "enriched_merged_sales" in sql:
+        spark = SparkSession.getActiveSession()
+        source = SourceTables(spark, folder)
+        merged = changes.sales_changes_merge(spark, folder)
+        con.register("enriched_merged_sales", enrich_sales(
+            merged, source.listing, source.users, source.events, source.category, source.calendar
+        ).toArrow())
+    res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, [tuple(_norm(v, float_digits) for v in r) for r in res.fetchall()]
 

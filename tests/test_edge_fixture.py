@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from saleslake.operators.enrich import enrich_sales
+from saleslake.operators.enrich import enrich_sales, event_category_lookup
 from saleslake.operators.reports import monthly_report
 
 
@@ -90,3 +90,9 @@ def test_month_numbers(spark, fixture):
     calendar = fixture[5]
     got = {r.dateid: r.month_int for r in add_month_number(calendar).collect()}
     assert got == {100: 1, 101: 2, 102: None}
+
+
+def test_event_category_lookup_once_per_combination(fixture):
+    _, _, _, events, category, _ = fixture
+    rows = {tuple(r) for r in event_category_lookup(events, category).collect()}
+    assert rows == {(10, "Shows", "Musicals"), (11, "Concerts", "Pop"), (12, None, None)}

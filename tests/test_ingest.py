@@ -36,3 +36,15 @@ def test_non_matching_tables_are_not_copied(spark, sf0001):
     out = ingest.ingest_matching(lake, ["calendar", "category", "venue"], read, "ca%", "src_")
     assert sorted(r.table_name for r in out.collect()) == ["src_calendar", "src_category"]
     assert not lake.exists("src_venue")
+
+
+def test_narrower_pattern_flags_no_live_table(spark, sf0001):
+    lake = new_lake(spark)
+    names = ["calendar", "category", "venue"]
+
+    def read(n):
+        return tables.read_source(spark, sf0001, n)
+
+    ingest.ingest_matching(lake, names, read, "%", "src_")
+    out = ingest.ingest_matching(lake, names, read, "ca%", "src_").collect()
+    assert sorted((r.table_name, r.deprecated) for r in out) == [("src_calendar", False), ("src_category", False)]

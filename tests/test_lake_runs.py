@@ -118,3 +118,12 @@ def test_unknown_stop_step_is_refused(spark, sf0001):
     with pytest.raises(ValueError):
         lake.run_lake(lk, SourceTables(spark, sf0001), stop_after="silver_nothing")
     assert lk.tables() == []
+
+
+def test_unnamed_rerun_reads_the_sources_again_and_audit_ignores_views(spark, sf0001, sf001):
+    lk = new_lake(spark)
+    first = {tuple(r) for r in lake.run_lake(lk, SourceTables(spark, sf0001)).collect()}
+    spark.range(1).createOrReplaceTempView("not_in_the_lake")
+    second = {tuple(r) for r in lake.run_lake(lk, SourceTables(spark, sf001)).collect()}
+    assert sum(r[-1] for r in second) > sum(r[-1] for r in first)
+    assert "not_in_the_lake" not in {r["table_name"] for r in lake.layer_audit(lk).collect()}

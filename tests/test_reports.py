@@ -4,7 +4,6 @@ from saleslake.plans import lake, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
-    (reports.event_category_lookup, lake.EVENT_CATEGORY_LOOKUP_SQL),
     (reports.sales_by_category_month, reports.SALES_BY_CATEGORY_MONTH_SQL),
     (reports.category_share_by_month, reports.CATEGORY_SHARE_BY_MONTH_SQL),
     (reports.monthly_rollup, reports.MONTHLY_ROLLUP_SQL),
