@@ -25,7 +25,7 @@ WEIGHT_BITS = 22
 SAMPLE = 20_000
 #: A word gets a weight only if the mean grade of its documents is so many standard errors
 #: from the overall mean; otherwise rare words would learn the sample by heart.
-LEAST_DEVIATION = 4.0
+LEAST_DEVIATION = 3.0
 STEPS, RATE, DECAY = 200, 0.05, 2e-5
 
 
