@@ -26,6 +26,7 @@ ids count as one document; a null id never links texts.  Other columns are ignor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,11 +131,20 @@ def _mark_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 SKETCH = 256
 
 
-def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, sketch, shingles) of the documents in ``pairs``.
+def _sketch_counts(shingles: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    documents = len(firsts) - 1
+    owner = np.repeat(np.arange(documents), np.diff(firsts))
+    counts = np.bincount(owner * SKETCH + (shingles >> np.uint64(56)).astype(np.int64), minlength=documents * SKETCH)
+    return pa.ListArray.from_arrays(
+        pa.array(np.arange(documents + 1, dtype=np.int32) * SKETCH), pa.array(np.minimum(counts, 2**31 - 1).astype(np.int32))
+    )
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, width: int, name: str, kind: str, made) -> DataFrame:
+    """(doc_id, ``name``) of the documents in ``pairs``: what ``made`` makes of their shingle sets.
 
     A table of id hashes, of fixed size, spares most other documents the work;
-    the few that it lets through find no pair in the joins that follow.
+    the join drops the few that it lets through before anything is stored.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     marks = summed_vectors(ids.mapInArrow(_mark_ids, SCHEMA), 1 << FREQUENCY_BITS)
@@ -144,25 +154,47 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value[_id_slots(batch.column("doc_id"))]))
             for first, part in blocks(batch.column("text")):
-                shingles, firsts = shingle_sets(part, width)
                 ids = batch.column("doc_id").slice(first, len(part)).cast(pa.int64())
-                owner = np.repeat(np.arange(len(part)), np.diff(firsts))
-                counts = np.bincount(owner * SKETCH + (shingles >> np.uint64(56)).astype(np.int64), minlength=len(part) * SKETCH)
-                sketch = pa.array(np.minimum(counts, 2**31 - 1).astype(np.int32))
-                sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * SKETCH), sketch)
-                yield pa.record_batch([ids, sketches, _lists(shingles, firsts)], names=["doc_id", "sketch", "shingles"])
+                yield pa.record_batch([ids, made(*shingle_sets(part, width))], names=["doc_id", name])
+
+    found = texts.mapInArrow(run, f"doc_id long, {name} {kind}")
+    return stage(found.join(ids, found["doc_id"] == ids["id"], "left_semi"), f"compared-{name}")
+
+
+def _groups(prefixes: DataFrame) -> DataFrame:
+    """(group_key, head, documents, n, prefix): documents with one prefix and size, named by their smallest id."""
+    return prefixes.groupBy("group_key").agg(
+        F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("documents"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
+    )
 
-    return stage(texts.mapInArrow(run, "doc_id long, sketch array<int>, shingles array<long>"), "compared-sets")
 
+def _shared_shingles(groups: DataFrame, percent: int) -> DataFrame:
+    """(head, token, n, pos, g): groups by each prefix shingle with which they can find a partner.
 
-def _shared_shingles(prefixes: DataFrame) -> DataFrame:
-    """(group_key, token, n, pos, g): groups by each prefix shingle that two or more documents share."""
-    groups = prefixes.groupBy("group_key").agg(
-        F.count(F.lit(1)).alias("documents"), F.first("prefix").alias("prefix"), F.first("n").alias("n")
+    Similar sets differ little in size, so a partner is in the same or a
+    neighbouring class of sizes; classes are bits of one number per shingle.
+    The smaller set of a pair has the shingle in the ``early`` part of its prefix.
+    """
+    # A little wider than the greatest ratio of sizes, so that rounding puts no pair two classes apart.
+    width = max(math.log(100 / percent) * 1.001, 0.001)
+    size_class = F.floor(F.log(F.col("n").cast("double")) / width)
+
+    def bit(steps: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(size_class + steps, F.lit(64)).cast("int"))
+
+    early = (F.col("n") - F.col("pos")) * (100 + percent) >= F.col("n") * (2 * percent)
+    tokens = groups.select("head", "documents", "n", F.posexplode("prefix").alias("pos", "token"))
+    shared = tokens.groupBy("token").agg(
+        F.sum("documents").alias("g"), F.bit_or(bit(0)).alias("sizes"),
+        F.coalesce(F.bit_or(F.when(early, bit(0))), F.lit(0).cast("long")).alias("early_sizes"),
+    ).where("g > 1 and early_sizes != 0")
+    several = F.col("g") > F.bit_count("sizes")
+    near_size = F.col("sizes").bitwiseAND(bit(-1).bitwiseOR(bit(1))) != 0
+    smaller = F.col("early_sizes").bitwiseAND(bit(-1).bitwiseOR(bit(0))) != 0
+    return (
+        tokens.join(shared, "token").where((several | near_size) & (early | smaller))
+        .select("head", "token", "n", "pos", "g")
     )
-    tokens = groups.select("group_key", "documents", "n", F.posexplode("prefix").alias("pos", "token"))
-    shared = tokens.groupBy("token").agg(F.sum("documents").alias("g")).where("g > 1")
-    return tokens.join(shared, "token").select("group_key", "token", "n", "pos", "g")
 
 
 def _near(percent: int) -> Column:
@@ -196,10 +228,10 @@ def _sampled_pairs(members: DataFrame, percent: int, low: int, high: int) -> Dat
     return _ordered_pairs(placed.alias("a").join(placed.where(F.col("turn") < high).alias("b"), _near(percent) & once))
 
 
-def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sketches leave room for the similarity: two sets share no more than their parts' smaller counts."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y"))
+    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x"))
+    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y"))
 
     def total(counts: Column) -> Column:
         return F.aggregate(counts, F.lit(0), lambda t, n: t + n)
@@ -260,11 +292,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .withColumn("group_key", F.struct("n", F.xxhash64("prefix"), F.hash("prefix"))),
         "prefixes",
     )
-    shared = stage(_shared_shingles(prefixes), "shared-shingles")
-    members = stage(
-        shared.join(prefixes.select("group_key", F.col("doc_id").alias("id")), "group_key").drop("group_key"), "members"
-    )
-    discard(prefixes, shared)
+    groups = stage(_groups(prefixes), "prefix-groups")
+    shared = stage(_shared_shingles(groups, percent), "shared-shingles")
+    ids = prefixes.select("group_key", F.col("doc_id").alias("id")).join(groups.select("group_key", "head"), "group_key")
+    members = stage(shared.join(ids.select("head", "id"), "head").drop("head"), "members")
+    discard(prefixes, groups, shared)
     labels = stage(members.select("id").distinct().withColumn("component", F.col("id")), "labels")
     low, high = 0, 0
     while True:
@@ -275,11 +307,12 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         if largest is None:
             break
         pairs = stage(_sampled_pairs(labelled, percent, low, high) if high else _leader_pairs(labelled, percent), "pairs")
-        sets = _sets_of(texts, pairs, width)
-        possible = stage(_possible(pairs, sets, percent), "possible-pairs")
+        sketches = _compared(texts, pairs, width, "sketch", "array<int>", _sketch_counts)
+        possible = stage(_possible(pairs, sketches, percent), "possible-pairs")
+        sets = _compared(texts, possible, width, "shingles", "array<long>", _lists)
         links = stage(_verified(possible, sets, percent), "links")
         merged = _merged(labels, links)
-        discard(labelled, pairs, possible, sets, links, labels)
+        discard(labelled, pairs, sketches, possible, sets, links, labels)
         labels = merged
         if largest <= high:
             break
