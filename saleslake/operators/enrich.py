@@ -10,7 +10,8 @@ to Catalyst and adaptive execution: dimensions whose measured size is under
 the broadcast threshold are broadcast, larger ones are sort-merge joined and
 adaptive skew handling splits hot keys (one event holds a tenth of all
 sales).  The event name and the event's category are folded into one
-event-keyed dimension first, which saves one shuffle of the fact table.
+event-keyed dimension first, which saves one shuffle of the fact table; it is
+settled before the join, without which the hot event could not be split.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions import commission_percent, full_name, sale_amount, to_calendar_date
+from saleslake.operators.layout import settle
 
 ENRICHED_COLUMNS = (
     "caldate",
@@ -117,7 +119,7 @@ def enrich_sales(
         .join(listings, "listid", "left")
         .join(sellers, "sellerid", "left")
         .join(buyers, "buyerid", "left")
-        .join(event_dimension(events, category), "eventid", "left")
+        .join(settle(event_dimension(events, category)), "eventid", "left")
         .join(days, "dateid", "left")
     )
     amount = sale_amount("pricepaid", "qtysold")

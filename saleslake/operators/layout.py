@@ -1,4 +1,4 @@
-"""Preparing rows for partitioned writes.
+"""Laying rows out for partitioned writes and for joins on hot keys.
 
 A partitioned write wants few, well-filled files per partition, but routing
 a whole partition to one task does not scale when one partition holds a
@@ -18,3 +18,16 @@ from pyspark.sql import DataFrame
 def rebalance_for_write(df: DataFrame, partition_cols: tuple[str, ...] | list[str]) -> DataFrame:
     """Rebalance ``df`` by its write partition columns (adaptive execution splits hot ones)."""
     return df.hint("rebalance", *partition_cols)
+
+
+def settle(dimension: DataFrame) -> DataFrame:
+    """Compute a derived join side once and keep it in the session's checkpoint folder.
+
+    Adaptive execution splits the hot keys of a sort-merge join only when both
+    sides come straight from a shuffle, which an aggregate or another join on
+    the same key does not.  A settled side does, and its true size decides
+    whether it is broadcast.  Without a checkpoint folder the side stays as it is.
+    """
+    if dimension.sparkSession.sparkContext.getCheckpointDir() is None:
+        return dimension
+    return dimension.checkpoint()

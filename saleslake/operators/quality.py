@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions import MONTH_ABBREVIATIONS, month_abbreviation
+from saleslake.operators.layout import settle
 
 
 def reference_orphans(tables: dict[str, DataFrame], references: tuple[tuple[str, str, str, str], ...]) -> DataFrame:
@@ -110,12 +111,12 @@ def _unknown_keys(fact: DataFrame, key: str, parent: DataFrame, parent_key: str,
     """Distinct non-null ``key`` values of ``fact`` missing from ``parent``, tagged with ``flag``.
 
     Built from the fact's distinct keys (a partial aggregate), so the fact
-    itself is not shuffled; the result is usually small, and adaptive
-    execution broadcasts it to the fact once its real size is known.
+    itself is not shuffled.  The result is usually small; it is settled so that
+    it is broadcast if its real size allows, and hot keys are split if not.
     """
     keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
     known = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull())
-    return keys.join(known, key, "left_anti").withColumn(flag, F.lit(True))
+    return settle(keys.join(known, key, "left_anti").withColumn(flag, F.lit(True)))
 
 
 def classify_sales(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions import expected_commission
 from saleslake.functions.dates import micros_between
+from saleslake.operators.layout import settle
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -179,7 +180,7 @@ def user_states(users: DataFrame) -> DataFrame:
 
 
 def state_flows(sales: DataFrame, users: DataFrame) -> DataFrame:
-    states = user_states(users)
+    states = settle(user_states(users))
     sellers = states.select(F.col("userid").alias("sellerid"), F.col("state").alias("seller_state"))
     buyers = states.select(F.col("userid").alias("buyerid"), F.col("state").alias("buyer_state"))
     return (
@@ -314,3 +315,46 @@ def price_realization(sales: DataFrame, listing: DataFrame, events: DataFrame, c
     )
     ratio = F.when(F.col("listed") != 0, F.col("paid").cast("double") / F.col("listed").cast("double"))
     return totals.withColumn("realization", ratio)
+
+
+def lower_fifths(values: DataFrame, column: str) -> list:
+    """Values ``v1..v4`` of ``column``: a row is above a k-th fifth of all rows if its value is greater than ``vk``.
+
+    Exact at any size: equal values are counted first, the counts are dealt by
+    range, and only the ranges' totals meet in one task.
+    """
+    counts = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = settle(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    total = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("size")).withColumn("base", F.sum("size").over(total) - F.col("size"))
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    reached = ranged.withColumn("running", running).join(F.broadcast(parts), "part").withColumn("upto", F.col("base") + F.col("running"))
+    size = parts.agg(F.sum("size")).first()[0] or 0
+    fifths = [F.min(F.when(F.col("upto") * 5 >= F.lit(k * size), F.col("v"))) for k in range(1, 5)]
+    return list(reached.agg(*fifths).first())
+
+
+def buyer_rfm_scores(sales: DataFrame) -> DataFrame:
+    """Each buyer's last purchase, purchases and spend, scored 1 to 5 against all buyers.
+
+    A score is 1 plus the number of whole fifths of all buyers with a strictly
+    lower value, so equal buyers score alike.
+    """
+    buyers = settle(
+        one_per_key(sales, "salesid").groupBy("buyerid").agg(
+            F.max("saletime").alias("last_purchase"),
+            F.count(F.lit(1)).alias("purchases"),
+            F.coalesce(F.sum("pricepaid"), F.lit(0)).cast("decimal(18,2)").alias("spend"),
+        )
+    )
+
+    def score(column: str) -> Column:
+        above = [F.coalesce((F.col(column) > F.lit(v)).cast("int"), F.lit(0)) for v in lower_fifths(buyers, column)]
+        return sum(above, F.lit(1)).cast("int")
+
+    return buyers.select(
+        "*",
+        score("last_purchase").alias("recency_score"),
+        score("purchases").alias("frequency_score"),
+        score("spend").alias("monetary_score"),
+    )

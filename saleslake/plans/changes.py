@@ -49,17 +49,17 @@ def touched_date_partitions(sales: DataFrame, latest: DataFrame, calendar: DataF
     return [tuple(r) for r in parts.collect()]
 
 
-def refresh_gold_by_date(lake: Lake, src: SourceTables, log: DataFrame) -> DataFrame:
+def refresh_gold_by_date(lake: Lake, src: SourceTables, sales: DataFrame, log: DataFrame) -> DataFrame:
     """Rewrite only the date gold partitions that the change log touches.
 
-    The table is expected to hold the enrichment of the de-duplicated sales
-    (one row per salesid, as the merge produces); then only partitions that
-    hold an old row or a new image of a changed sale can differ.  The sales
-    of those partitions are selected by their day before the enrichment
-    joins run, so the work grows with the changes, not with the table.
+    ``sales`` are the sales that the gold table was built from, one row per
+    salesid, before ``log``; then only partitions that hold an old row or a
+    new image of a changed sale can differ.  The sales of those partitions are
+    selected by their day before the enrichment joins run, so the work grows
+    with the changes, not with the table.
     """
     latest = changes.latest_changes(log)
-    touched = touched_date_partitions(src.sales, latest, src.calendar)
+    touched = touched_date_partitions(sales, latest, src.calendar)
     if not touched:
         return lake.read(GOLD_BY_DATE)
     spark = lake.spark
@@ -70,9 +70,9 @@ def refresh_gold_by_date(lake: Lake, src: SourceTables, log: DataFrame) -> DataF
     ).select("dateid")
     # Only the stored sales of touched partitions are merged; every new image
     # lies in a touched partition by construction.
-    base = src.sales.join(touched_days.distinct(), "dateid", "left_semi")
+    base = sales.join(touched_days.distinct(), "dateid", "left_semi")
     if (None, None) in touched:
-        base = base.unionByName(src.sales.join(days.select("dateid").distinct(), "dateid", "left_anti"))
+        base = base.unionByName(sales.join(days.select("dateid").distinct(), "dateid", "left_anti"))
     selected = changes.apply_changes(base, latest)
     enriched = enrich_sales(selected, src.listing, src.users, src.events, src.category, src.calendar)
     rows = by_date_projection(enriched).join(
@@ -84,12 +84,34 @@ def refresh_gold_by_date(lake: Lake, src: SourceTables, log: DataFrame) -> DataF
     return lake.replace_partitions(rows, GOLD_BY_DATE, GOLD_BY_DATE_LAYOUT, touched)
 
 
+def apply_change_log(lake: Lake, src: SourceTables, log: DataFrame) -> DataFrame:
+    """Bring the date gold table and refined_sales up to date with one more change log.
+
+    Starts from the stored refined_sales, so logs can be applied one after
+    the other.  The gold table comes first: it needs the sales as they were.
+    If the job stops in between, run it again with the same log.
+    """
+    sales = lake.read("refined_sales")
+    gold = refresh_gold_by_date(lake, src, sales, log)
+    merge_into_refined_sales(lake, sales, log)
+    return gold
+
+
 def gold_refresh_after_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the date gold table, then refresh the partitions the change log touches."""
     src = SourceTables(spark, source_dir)
     lake = new_lake(spark)
+    lake.write(one_per_key(src.sales, "salesid"), "refined_sales", lake.location(SILVER, "sales"), REFINED_LAYOUT)
     write_gold_by_date(lake, enrich_deduplicated(src))
-    return refresh_gold_by_date(lake, src, src.sales_changes)
+    return apply_change_log(lake, src, src.sales_changes)
+
+
+def sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of every sale, stored as refined_sales_history."""
+    src = SourceTables(spark, source_dir)
+    lake = new_lake(spark)
+    history = changes.version_history(src.sales, src.sales_changes)
+    return lake.write(history, "refined_sales_history", lake.location(SILVER, "sales_history"), REFINED_LAYOUT)
 
 
 def enrich_deduplicated(src: SourceTables) -> DataFrame:
@@ -149,3 +171,25 @@ FROM sales_changes WHERE op = 'I'
 """
 
 FULL_REFRESH_RERUN_SQL = "SELECT * FROM calendar"
+
+SALES_HISTORY_SQL = """
+WITH changes AS (
+    SELECT DISTINCT * FROM sales_changes WHERE op IN ('I', 'U', 'D')
+), made AS (
+    SELECT change_id, captured_at, salesid, listid, sellerid, buyerid, eventid, dateid, qtysold, pricepaid,
+           commission, saletime, channel
+    FROM changes WHERE op <> 'D'
+    UNION ALL
+    SELECT DISTINCT NULL, CAST(NULL AS TIMESTAMP), salesid, listid, sellerid, buyerid, eventid, dateid, qtysold,
+           pricepaid, commission, saletime, NULL
+    FROM ticket_sales
+), ended AS (
+    SELECT m.*, (SELECT min(c.change_id) FROM changes AS c
+                 WHERE c.salesid = m.salesid AND c.change_id > coalesce(m.change_id, -1)) AS to_change_id
+    FROM made AS m
+)
+SELECT e.salesid, CAST(row_number() OVER (PARTITION BY e.salesid ORDER BY e.change_id NULLS FIRST) AS INTEGER) AS version,
+       e.change_id AS from_change_id, e.to_change_id, e.captured_at AS valid_from, c.captured_at AS valid_to,
+       e.listid, e.sellerid, e.buyerid, e.eventid, e.dateid, e.qtysold, e.pricepaid, e.commission, e.saletime, e.channel
+FROM ended AS e LEFT JOIN changes AS c ON c.change_id = e.to_change_id
+"""

@@ -14,8 +14,8 @@ import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,14 +180,10 @@ def _run_log(lake: Lake, run: str) -> str:
     return f"{lake.root}/_runs/{run}"
 
 
-def completed_steps(lake: Lake, run: str) -> dict[str, tuple[str, str]]:
-    """Steps of ``run`` already committed: step -> (table, location)."""
-    records = storage.read_texts(lake.spark, _run_log(lake, run), ".json")
-    done = {}
-    for text in records.values():
-        record = json.loads(text)
-        done[record["step"]] = (record["table_name"], record["location"])
-    return done
+def completed_steps(lake: Lake, run: str) -> dict[str, dict]:
+    """Steps of ``run`` already committed: step -> its record."""
+    records = map(json.loads, storage.read_texts(lake.spark, _run_log(lake, run), ".json").values())
+    return {record["step"]: record for record in records}
 
 
 def _record_step(lake: Lake, run: str, step: str, table: str) -> None:
@@ -197,6 +193,7 @@ def _record_step(lake: Lake, run: str, step: str, table: str) -> None:
         "step": step,
         "table_name": table,
         "location": lake.table_location(table),
+        "schema": lake.read(table).schema.jsonValue(),
         "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
     }
     storage.write_text_atomically(lake.spark, f"{_run_log(lake, run)}/{step}.json", json.dumps(record))
@@ -209,19 +206,18 @@ def lake_steps(lake: Lake, source: tables.SourceTables) -> list[tuple[str, str,
         steps.append((f"bronze_{t}", raw_name(t), RAW_LAYOUT, lambda t=t: load_raw(lake, source(LAKE_SOURCES[t]), t)))
     for t in LAKE_TABLES:
         steps.append((f"silver_{t}", refined_name(t), REFINED_LAYOUT, lambda t=t: refine(lake, t)))
-    shared: dict[str, DataFrame] = {}
+    shared = ExitStack()
+    rows: list[DataFrame] = []
 
     def enriched() -> DataFrame:
         # Both gold tables hold the same enriched rows; compute them once.
-        if "rows" not in shared:
-            shared["rows"] = enrich_refined(lake).persist(StorageLevel.MEMORY_AND_DISK)
-        return shared["rows"]
+        if not rows:
+            rows.append(shared.enter_context(lake.staged(enrich_refined(lake))))
+        return rows[0]
 
     def gold_by_date() -> DataFrame:
-        out = write_gold_by_date(lake, enriched())
-        if "rows" in shared:
-            shared.pop("rows").unpersist()
-        return out
+        with shared:
+            return write_gold_by_date(lake, rows[0] if rows else enrich_refined(lake))
 
     steps.append(("gold_sales_by_category", GOLD_BY_CATEGORY, GOLD_BY_CATEGORY_LAYOUT, lambda: write_gold_by_category(lake, enriched())))
     steps.append(("gold_sales_by_date", GOLD_BY_DATE, GOLD_BY_DATE_LAYOUT, gold_by_date))
@@ -251,7 +247,8 @@ def run_lake(
     for step, table, layout, action in steps:
         if step in done:
             if not lake.exists(table):
-                lake.register(table, done[step][1], layout)
+                schema = T.StructType.fromJson(done[step]["schema"])
+                lake.register(table, done[step]["location"], layout, schema)
         else:
             action()
             _record_step(lake, run, step, table)
@@ -297,7 +294,7 @@ def layer_audit(lake: Lake, pattern: str = "*") -> DataFrame:
     table) and Spark runs the per-table counts as independent scans.
     """
     regex = re.compile(_like(pattern))
-    names = [t for t in lake.tables() if regex.match(t) and not t.startswith("_staging_")]
+    names = [t for t in lake.tables() if regex.match(t)]
     schema = "table_name string, layer string, row_count bigint"
     if not names:
         return lake.spark.createDataFrame([], schema)
@@ -471,10 +468,9 @@ def gold_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     from saleslake.operators.reports import consistency_check
 
     lake = new_lake(spark)
-    enriched = enrich_sources(tables.SourceTables(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    by_category = write_gold_by_category(lake, enriched)
-    by_date = write_gold_by_date(lake, enriched)
-    enriched.unpersist()
+    with lake.staged(enrich_sources(tables.SourceTables(spark, source_dir))) as enriched:
+        by_category = write_gold_by_category(lake, enriched)
+        by_date = write_gold_by_date(lake, enriched)
     shared = (
         "caldate", "pricepaid", "qtysold", "sale_amount", "commission", "commission_prcnt",
         "eventname", "seller", "buyer", "catgroup", "catname",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,18 +77,14 @@ def calendar_month_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
 def quarantine_sales(lake: Lake, src: SourceTables) -> DataFrame:
     """Write loadable sales to refined_sales and failing ones, with reasons, to quarantine_sales.
 
-    The classification (five key lookups) is computed once and kept for both
-    writes.
+    The classification (five key lookups) is computed once for both writes.
     """
     classified = quality.classify_sales(src.sales, src.listing, src.users, src.events, src.calendar)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with lake.staged(classified) as classified:
         passing = classified.where(F.size("reasons") == 0).drop("reasons")
         lake.write(passing, "refined_sales", lake.location(SILVER, "sales"), REFINED_LAYOUT)
         failing = classified.where(F.size("reasons") > 0)
         return lake.write(failing, "quarantine_sales", lake.location("quarantine", "sales"), REFINED_LAYOUT)
-    finally:
-        classified.unpersist()
 
 
 def sales_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,7 +93,11 @@ def sales_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def quarantine_changes(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Write change-log rows that cannot be applied, with reasons, to quarantine_sales_changes."""
+    """Write valid change-log rows to refined_sales_changes, for the merge, and return the rest.
+
+    Rows that cannot be applied go to quarantine_sales_changes with their reasons.
+    """
+    lake.write(valid_changes(changes), "refined_sales_changes", lake.location(SILVER, "sales_changes"), REFINED_LAYOUT)
     failing = (
         quality.classify_changes(changes)
         .where(F.size("reasons") > 0)

@@ -110,6 +110,11 @@ def seller_commission_reconciliation(spark: SparkSession, source_dir: str) -> Da
     return sales.seller_commission_reconciliation(_src(spark, source_dir).sales)
 
 
+def buyer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers scored 1 to 5 on how recently, how often and for how much they bought."""
+    return sales.buyer_rfm_scores(_src(spark, source_dir).sales)
+
+
 def price_realization_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """What buyers paid against the listed ticket price, per category group and month."""
     s = _src(spark, source_dir)
@@ -315,3 +320,15 @@ t AS (
 )
 SELECT *, CASE WHEN listed <> 0 THEN CAST(paid AS DOUBLE) / CAST(listed AS DOUBLE) END AS realization FROM t
 """
+
+BUYER_RFM_SCORES_SQL = """
+WITH b AS (
+    SELECT buyerid, max(saletime) AS last_purchase, count(*) AS purchases,
+           CAST(coalesce(sum(pricepaid), 0) AS DECIMAL(18,2)) AS spend
+    FROM (SELECT DISTINCT * FROM ticket_sales) AS s GROUP BY buyerid
+)
+SELECT *, CAST(1 + (5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1)) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY purchases) - 1)) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + (5 * (rank() OVER (ORDER BY spend) - 1)) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM b
+"""

@@ -11,16 +11,21 @@ Every write of a table goes to a new version folder below the table's
 folder and becomes visible only when the catalog entry is switched to it.
 A write that fails part-way therefore leaves the previous table untouched,
 a rerun replaces the whole table (stale partitions included), and readers
-never see half a write.  Tables are always read by name.
+never see half a write.  A job that dies while it switches the entry leaves
+the old table under a second name; opening the lake again puts it back.
+Tables are always read by name.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from saleslake.sources import storage
 
@@ -35,6 +40,12 @@ GOLD = "gold"
 
 ROOT_CONF = "spark.saleslake.root"
 
+# Catalog names of tables being written and of tables being replaced.
+STAGING = "_staging_"
+REPLACED = "_replaced_"
+
+PARTITIONS_PER_STATEMENT = 100
+
 
 class LocationNotEmpty(RuntimeError):
     """A table would be created over files that no registered table owns."""
@@ -97,7 +108,8 @@ class Lake:
         return self.spark.table(self.qualified(table))
 
     def tables(self) -> list[str]:
-        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if not t.isTemporary)
+        listed = self.spark.catalog.listTables(self.database)
+        return sorted(t.name for t in listed if not t.isTemporary and not t.name.startswith((STAGING, REPLACED)))
 
     def _provider(self, table: str) -> str | None:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
@@ -110,6 +122,16 @@ class Lake:
                 return row.data_type
         return None
 
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` computed once, as files under the lake root, for several writes; removed afterwards."""
+        folder = f"{self.root}/_staged/{_new_version()}"
+        df.write.parquet(folder)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(folder)
+        finally:
+            storage.remove_folder(self.spark, folder)
+
     # -- writing ----------------------------------------------------------
     def write(
         self,
@@ -138,7 +160,7 @@ class Lake:
                 f"{location} holds files but no registered table {table}; refusing to write over them"
             )
         version = f"{location.rstrip('/')}/{_new_version()}"
-        staging = f"_staging_{table}_{uuid.uuid4().hex[:8]}"
+        staging = f"{STAGING}{table}_{uuid.uuid4().hex[:8]}"
         self._write_staging(df, staging, version, layout)
         self._swap(staging, table)
         return self.read(table)
@@ -153,10 +175,29 @@ class Lake:
         writer.mode("error").saveAsTable(self.qualified(staging))
 
     def _swap(self, staging: str, table: str) -> None:
-        # Dropping an external table leaves its files; the old version stays
-        # on disk until it is cleaned up, and readers switch to the new one.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        # The old entry is kept under another name until the new one stands.
+        # Dropping it leaves its files: readers that began on them can finish.
+        replaced = f"{REPLACED}{table}"
+        had_table = self.exists(table)
+        if had_table:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(replaced)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(replaced)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
+        if had_table:
+            self.spark.sql(f"DROP TABLE {self.qualified(replaced)}")
+
+    def restore_interrupted(self) -> None:
+        """Undo table switches that a stopped job left half done.
+
+        A table that lost its name gets it back; where the new table already
+        stands, the old entry goes.  Run it only while no job writes to the lake.
+        """
+        for entry in (t.name for t in self.spark.catalog.listTables(self.database) if t.name.startswith(REPLACED)):
+            table = entry.removeprefix(REPLACED)
+            if self.exists(table):
+                self.spark.sql(f"DROP TABLE {self.qualified(entry)}")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(entry)} RENAME TO {self.qualified(table)}")
 
     def append(self, df: DataFrame, table: str) -> DataFrame:
         """Append ``df`` to ``table`` by column name, widening the table's schema.
@@ -200,32 +241,25 @@ class Lake:
         """Replace the partitions ``touched`` of a partitioned table with ``rows``.
 
         ``rows`` holds the complete new contents of those partitions (and of
-        no others).  They are written first, to a new version folder, with the
-        table's layout; only then is each touched partition pointed at its new
-        files, or dropped if it has no rows left.  Other partitions are not
-        read or rewritten.  Repeating the call with the same rows gives the
-        same table.
+        no others).  They are written to a new version folder and registered as
+        a table of their own, which then takes in the other partitions where
+        they lie, unread, and replaces the table in one switch.  Readers see all
+        of the change or none of it, and repeating the call gives the same table.
         """
         if not touched:
             return self.read(table)
-        staging = f"_staging_{table}_{uuid.uuid4().hex[:8]}"
+        staging = f"{STAGING}{table}_{uuid.uuid4().hex[:8]}"
         location = self.table_location(table) or self.root
         version = f"{location.rstrip('/').rsplit('/', 1)[0]}/{_new_version()}"
         self._write_staging(rows, staging, version, layout)
-        written = self.partitions(staging)
-        existing = self.partitions(table)
-        for values in touched:
-            spec = _partition_spec(layout.partition_by, values)
-            target = self.qualified(table)
-            if values in written:
-                new_location = f"{version}/{written[values]}"
-                if values in existing:
-                    self.spark.sql(f"ALTER TABLE {target} PARTITION ({spec}) SET LOCATION '{new_location}'")
-                else:
-                    self.spark.sql(f"ALTER TABLE {target} ADD PARTITION ({spec}) LOCATION '{new_location}'")
-            elif values in existing:
-                self.spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({spec})")
-        self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
+        kept = [_partition_spec(layout.partition_by, v) for v in self.partitions(table) if v not in set(touched)]
+        for k in range(0, len(kept), PARTITIONS_PER_STATEMENT):
+            added = " ".join(
+                f"PARTITION ({spec}) LOCATION '{self._partition_location(table, spec)}'"
+                for spec in kept[k : k + PARTITIONS_PER_STATEMENT]
+            )
+            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} ADD {added}")
+        self._swap(staging, table)
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return self.read(table)
 
@@ -236,8 +270,6 @@ class Lake:
         """
         from urllib.parse import unquote
 
-        from pyspark.sql import types as T
-
         schema = self.read(table).schema
         out = {}
         for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect():
@@ -259,11 +291,12 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)} PARTITION ({spec})").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def register(self, table: str, location: str, layout: Layout) -> DataFrame:
-        """Register existing files at ``location`` as ``table`` (schema from the files)."""
+    def register(self, table: str, location: str, layout: Layout, schema: T.StructType) -> DataFrame:
+        """Register existing files at ``location`` as ``table`` with the schema they were written with."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} USING {layout.fmt} "
+            f"CREATE TABLE {self.qualified(table)} ({columns}) USING {layout.fmt} "
             f"{layout.ddl_clauses()} LOCATION '{location}'"
         )
         if layout.partition_by:
@@ -287,7 +320,9 @@ def open_lake(spark: SparkSession, root: str | None = None, database: str = "sal
     """Open (creating if needed) the lake ``database`` rooted at ``root``."""
     root = (root or f"{default_root(spark)}/{database}").rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
-    return Lake(spark, root, database)
+    lake = Lake(spark, root, database)
+    lake.restore_interrupted()
+    return lake
 
 
 def new_lake(spark: SparkSession, prefix: str = "lake") -> Lake:

@@ -44,7 +44,9 @@ def test_enriched_sales_with_forced_skew_splitting(spark, odd):
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
-        assert sorted_rows(lake.enriched_sales(spark, odd)) == expected
+        df = lake.enriched_sales(spark, odd)
+        assert sorted_rows(df) == expected
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
     finally:
         for key in settings:
             spark.conf.unset(key)

@@ -1,7 +1,7 @@
 import pytest
 
 from saleslake.plans import lake
-from saleslake.sources.lake import new_lake
+from saleslake.sources.lake import REPLACED, new_lake, open_lake
 from saleslake.sources.tables import SourceTables
 from tests.oracle import assert_matches_sql, rows_of, sorted_rows
 
@@ -37,6 +37,25 @@ def test_resume_after_stop_finishes_without_duplicates(spark, sf0001):
     assert_matches_sql(lake.layer_audit(lk), sf0001, lake.LAYER_AUDIT_SQL)
 
 
+def test_resume_after_a_gold_table_in_a_new_catalog(spark, sf0001):
+    lk = new_lake(spark)
+    src = SourceTables(spark, sf0001)
+    with pytest.raises(lake.LakeStopped):
+        lake.run_lake(lk, src, run="r", stop_after="gold_sales_by_category")
+    for t in lk.tables():
+        spark.sql(f"DROP TABLE {lk.qualified(t)}")
+    assert_matches_sql(lake.run_lake(lk, src, run="r"), sf0001, lake.MONTHLY_SALES_SQL, ordered=True)
+
+
+def test_table_lost_between_two_catalog_steps_comes_back(spark):
+    # Made-up rows; the old table is left under its second name, as by a job that died in the switch.
+    lk = new_lake(spark)
+    lk.write(spark.createDataFrame([(1,)], "x int"), "t", lk.location("silver", "t"))
+    spark.sql(f"ALTER TABLE {lk.qualified('t')} RENAME TO {lk.qualified(REPLACED + 't')}")
+    again = open_lake(spark, lk.root, lk.database)
+    assert again.tables() == ["t"] and again.read("t").count() == 1
+
+
 def test_registered_resume_job(spark, sf0001):
     assert_matches_sql(lake.lake_resume_after_failure(spark, sf0001), sf0001, lake.MONTHLY_SALES_SQL, ordered=True)
 

@@ -60,9 +60,9 @@ def test_refresh_twice_equals_once_and_touches_only_changed_partitions(spark, sf
         }
 
     before = locations()
-    once = sorted_rows(changes.refresh_gold_by_date(lake, src, src.sales_changes))
+    once = sorted_rows(changes.refresh_gold_by_date(lake, src, src.sales, src.sales_changes))
     after = locations()
-    twice = sorted_rows(changes.refresh_gold_by_date(lake, src, src.sales_changes))
+    twice = sorted_rows(changes.refresh_gold_by_date(lake, src, src.sales, src.sales_changes))
     assert once == twice
     touched = set(changes.touched_date_partitions(
         src.sales, change_ops.latest_changes(src.sales_changes), src.calendar
@@ -73,3 +73,19 @@ def test_refresh_twice_equals_once_and_touches_only_changed_partitions(spark, sf
             assert after[p] == loc
         elif p in after:
             assert after[p] != loc
+
+
+def test_change_log_in_two_pieces_gives_the_same_gold_table(spark, sf0001):
+    from saleslake.plans.lake import write_gold_by_date
+    from saleslake.sources.lake import REFINED_LAYOUT
+
+    src = SourceTables(spark, sf0001)
+    whole = sorted_rows(changes.gold_refresh_after_changes(spark, sf0001))
+    lake = new_lake(spark)
+    lake.write(src.sales.dropDuplicates(["salesid"]), "refined_sales", lake.location("silver", "sales"), REFINED_LAYOUT)
+    write_gold_by_date(lake, changes.enrich_deduplicated(src))
+    middle = src.sales_changes.selectExpr("percentile_approx(change_id, 0.5)").first()[0]
+    changes.apply_change_log(lake, src, src.sales_changes.where(f"change_id <= {middle}"))
+    pieces = changes.apply_change_log(lake, src, src.sales_changes.where(f"change_id > {middle}"))
+    assert sorted_rows(pieces) == whole
+    assert sorted_rows(lake.read("refined_sales")) == sorted_rows(changes.sales_changes_merge(spark, sf0001))

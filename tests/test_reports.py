@@ -1,6 +1,6 @@
 import pytest
 
-from saleslake.plans import lake, reports
+from saleslake.plans import changes, lake, reports
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     (reports.silver_sales_dedup, reports.SILVER_SALES_DEDUP_SQL),
     (reports.seller_commission_reconciliation, reports.SELLER_COMMISSION_RECONCILIATION_SQL),
     (reports.price_realization_by_category_month, reports.PRICE_REALIZATION_BY_CATEGORY_MONTH_SQL),
+    (reports.buyer_rfm_scores, reports.BUYER_RFM_SCORES_SQL),
+    (changes.sales_history, changes.SALES_HISTORY_SQL),
 ]
 
 
