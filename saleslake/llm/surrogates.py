@@ -1,7 +1,9 @@
 """Replace personal data by surrogates that keep a text readable.
 
 Detected are e-mail addresses, phone numbers, card numbers, IPv4 addresses,
-access tokens and names that follow a form of address.  Each entity gets one
+access tokens and names of persons whom a text names with a form of address at
+least once; all their names are then replaced in the whole text, also where they
+stand alone, behind initials or in capitals.  Each entity gets one
 replacement in the whole corpus (coreference), made from a secret key: the
 same kind of thing in the same layout, letter case and script, and for names of
 the same gender.  Numbers go through a keyed permutation of their own space, so
@@ -14,6 +16,12 @@ columns are kept.  Rows may repeat or share ids.  Only DataFrame functions run.
 
 from __future__ import annotations
 
+import hashlib
+import sys
+import unicodedata
+from collections import defaultdict
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +35,21 @@ PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CARD = r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|[A-Za-z]{2,4}[-_]?[0-9A-Za-z]{32,120})(?![\p{L}\p{N}])"
-PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}++(?: \p{{Lu}}\p{{L}}++)?"
+TITLE = rf"(?:{MALE}|{FEMALE})\.? "
+#: O'Brien, Müller-Schmidt; not the end of "Smith's".
+NAME = r"\p{Lu}['’]?[\p{L}\p{M}]++(?:(?:[-‐‑]|['’](?=\p{Lu}\p{L}))[\p{L}\p{M}]++)*+"
+INITIALS = r"(?:\p{Lu}\.[ -]?)"
+PARTICLE = "(?:[Vv][ao]n|[Zz]u|[Dd](?:e[lrn]?|[aiu]|os)|[Ll](?:[ae]|[ao]s)|[Ee]l|[Tt]e[nr])"
+#: Words that begin a sentence after "Mr K." and are no names.
+OPENING = (
+    "(?:The|This|That|There|Then|And|But|He|She|It|They|We|You|His|Her|In|On|At|When|Der|Die|Das|Ein|Eine|Er|Sie|Es|Wir|Und|Aber|Dann"
+    "|Un|Une|Il|Elle|Et|Mais|Nous|Una|Ella|Pero|Он|Она|Это|Но)"
+)
+_NAMED = rf"(?:{PARTICLE} ){{0,2}}{NAME}"
+_NEXT = rf"(?!{OPENING}(?!\p{{L}})){_NAMED}"
+PERSON = rf"(?<!\p{{L}}){TITLE}(?:(?:{INITIALS}|\p{{Lu}} ){{1,4}}{_NEXT}|{_NAMED})(?: (?:{INITIALS}|\p{{Lu}} ){{0,4}}{_NEXT}){{0,3}}"
+#: A name without a form of address is noted as "surname:Smith", with the kind of its first word.
+BARE = "(surname|given name, (?:fe)?male):"
 ENTITY = f"{EMAIL}|{PHONE}|{ADDRESS}|{CARD}|{TOKEN}|{PERSON}"
 #: Every text with an entity matches this; it is much cheaper to test.
 HINT = rf"[@\d]|(?:{MALE}|{FEMALE})[. ]"
@@ -48,12 +70,28 @@ def _parts(mention: Column) -> Column:
     def part(kind: Column | str, value: Column) -> Column:
         return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("value"))
 
-    title = F.regexp_extract(mention, rf"^(?:{MALE}|{FEMALE})\.? ", 0)
-    names = F.split(F.substring(mention, F.char_length(title) + 1, F.char_length(mention)), " ")
-    given = F.when(title.rlike(f"^(?:{MALE})[. ]"), "given name, male").otherwise("given name, female")
-    person = F.when(
-        F.size(names) == 2, F.array(part("kept", title), part(given, names[0]), part("kept", F.lit(" ")), part("surname", F.get(names, F.lit(1))))
-    ).otherwise(F.array(part("kept", title), part("surname", names[0])))
+    def person(title: Column, words: Column, names: Column) -> Column:
+        noted = F.regexp_extract(title, f"^{BARE}", 1)
+        given = F.when(title.rlike(f"^(?:{MALE})[. ]"), "given name, male").otherwise("given name, female")
+        first = F.when(noted != "", noted).when(F.size(names) > 1, given).otherwise("surname")
+
+        def pieces(word: Column) -> Column:
+            def piece(p: Column) -> Column:
+                kept = ~p.rlike(r"^\p{L}") | (p.rlike(f"^{PARTICLE}$") & (F.size(names) > 0))
+                kind = F.when(kept, "kept").when(p.rlike(r"^\p{Lu}\.?$"), "initial").when(word == F.get(names, F.lit(0)), first).otherwise("surname")
+                return part(kind, p)
+
+            split = F.regexp_extract_all(word, F.lit(r"\p{Lu}\.|[\p{L}\p{M}'’]+|[^\p{L}\p{M}'’]+"), F.lit(0))
+            return F.concat(F.array(part("kept", F.lit(" "))), F.transform(split, piece))
+
+        start = F.array(part("kept", F.when(noted != "", "").otherwise(title)))
+        return F.concat(start, let(F.flatten(F.transform(words, pieces)), lambda p: F.slice(p, F.lit(2), F.size(p))))
+
+    def named(title: Column) -> Column:
+        words = F.split(F.substring(mention, F.char_length(title) + 1, F.char_length(mention)), " ")
+        no_name = rf"^(?:{PARTICLE}|[\p{{Lu}}.-]|{INITIALS}+)$"
+        return let(words, lambda w: let(F.filter(w, lambda x: ~x.rlike(no_name)), lambda names: person(title, w, names)))
+
     kind = (
         F.when(mention.contains("@"), "email")
         .when(mention.rlike(_whole(ADDRESS)), "address")
@@ -61,7 +99,76 @@ def _parts(mention: Column) -> Column:
         .when(mention.rlike(_whole(CARD)), "card")
         .otherwise("token")
     )
-    return F.when(mention.rlike(_whole(PERSON)), person).otherwise(F.array(part(kind, mention)))
+    return F.when(mention.rlike(f"^{BARE}|{_whole(PERSON)}"), let(F.regexp_extract(mention, f"^(?:{TITLE}|{BARE})", 0), named)).otherwise(F.array(part(kind, mention)))
+
+
+def _aliases(found: Column) -> Column:
+    """The names, noted as in ``BARE``, by which a text may call the persons among its entities ``found``."""
+
+    def names(mention: Column) -> Column:
+        def of(parts: Column) -> Column:
+            named = F.filter(parts, lambda p: ~p["kind"].isin("kept", "initial") & ~p["value"].rlike(f"^{PARTICLE}$"))
+            full = F.regexp_replace(mention, f"^{TITLE}{INITIALS}*", "")
+            words = F.transform(named, lambda p: F.concat(p["kind"], F.lit(":"), p["value"]))
+            return F.when(F.size(named) > 1, F.concat(words, F.array(F.concat(named[0]["kind"], F.lit(":"), full)))).otherwise(words)
+
+        return let(_parts(mention), of)
+
+    persons = F.filter(F.array_distinct(found), lambda m: m.rlike(f"^{TITLE}"))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(persons, names))), asc=False)
+
+
+def _name_of(alias: Column) -> Column:
+    return F.regexp_replace(alias, f"^{BARE}", "")
+
+
+def _pattern(aliases: Column) -> Column:
+    """``ENTITY`` or one of the names, the longer ones first; a genitive s may follow them."""
+    names = F.transform(aliases, _name_of)
+    either = F.sort_array(F.array_distinct(F.concat(names, F.transform(names, F.upper))), asc=False)
+    quoted = F.array_join(F.transform(either, lambda n: F.concat(F.lit(r"\Q"), n, F.lit(r"\E"))), "|")
+    start, end = rf"{ENTITY}|(?<![\p{{L}}\p{{M}}\p{{N}}]){INITIALS}{{0,4}}(?:", r")(?=[sS]?(?![\p{L}\p{M}\p{N}]))"
+    return F.concat(F.lit(start), quoted, F.lit(end))
+
+
+def _noted(mention: Column, aliases: Column) -> Column:
+    """A name without a form of address as in ``BARE``; every other entity as it is."""
+
+    def find(name: Column) -> Column:
+        kind = F.regexp_extract(F.get(F.filter(aliases, lambda a: F.upper(_name_of(a)) == name), F.lit(0)), f"^{BARE}", 0)
+        return F.concat(F.coalesce(kind, F.lit("")), mention)
+
+    return let(F.upper(F.regexp_replace(mention, f"^{INITIALS}+", "")), find)
+
+
+def _with_names(found: Column) -> Column:
+    """(_pattern, _mentions): the entities ``found`` in a text and the bare names of its persons; no pattern if it has none."""
+
+    def result(pattern: Column, mentions: Column) -> Column:
+        return F.struct(pattern.alias("_pattern"), mentions.alias("_mentions"))
+
+    def search(aliases: Column) -> Column:
+        def by(pattern: Column) -> Column:
+            return result(pattern, F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda m: _noted(m, aliases)))
+
+        return let(_pattern(aliases), by)
+
+    some = F.exists(found, lambda m: m.rlike(f"^{TITLE}"))
+    return F.when(some, let(_aliases(found), search)).otherwise(result(F.lit(None).cast("string"), found))
+
+
+@cache
+def _other_letters(key: str) -> tuple[str, str]:
+    """Every capital and small letter, and the one of its script that takes its place as an initial."""
+    scripts = defaultdict(list)
+    for c in map(chr, range(sys.maxunicode + 1)):
+        if unicodedata.category(c) == "Lu" and len(c.lower()) == 1:
+            scripts[unicodedata.name(c).split()[0], c.isascii()].append(c)
+    old, new = "", ""
+    for letters in scripts.values():
+        letters.sort(key=lambda c: hashlib.sha256(f"{key}|initial|{c}".encode()).digest())
+        old, new = old + "".join(letters), new + "".join(letters[1:] + letters[:1])
+    return old + old.lower(), new + new.lower()
 
 
 def _number(text: Column) -> Column:
@@ -130,6 +237,9 @@ def _surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
     )
     feminine = F.when(kind == "given name, female", F.concat(F.substring(name, 1, 7), F.lit("a"))).otherwise(name)
     scripted = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(feminine, LATIN, CYRILLIC)).otherwise(feminine)
+    # John and J. keep a common first letter.
+    initial = F.translate(F.substring(value, 1, 1), *_other_letters(key))
+    scripted = F.when(kind.startswith("given name"), F.concat(initial, F.substring(scripted, 2, 20))).otherwise(scripted)
     token = F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.char_length(value))
     email = F.concat(
         _syllables(digest, 5), F.lit("."), F.translate(F.substring(digest, 30, 2), "abcdef", "012345"),
@@ -162,7 +272,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
     suspects = stage(
         documents.where(hinted)
-        .withColumn("_mentions", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+        .withColumn("_found", let(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), _with_names))
+        .select("*", "_found.*").drop("_found")
         .withColumn("_key", F.struct(F.xxhash64("_mentions"), F.hash("_mentions"))),
         "suspects",
     )
@@ -171,10 +282,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     mentions = stage(per_list.select("_key", F.explode(F.array_distinct("_mentions")).alias("mention")), "mentions")
     parts = mentions.select("mention").distinct().select("mention", F.posexplode(_parts(F.col("mention"))).alias("i", "part"))
     parts = stage(parts.select("mention", "i", "part.kind", F.col("part.value").alias("raw"), F.lower("part.value").alias("value")), "entities")
-    drawn = draw_surrogates(parts.where("kind != 'kept'").select("kind", "value").distinct(), key)
+    drawn = draw_surrogates(parts.where("kind not in ('kept', 'initial')").select("kind", "value").distinct(), key)
     raw, new = F.col("raw"), F.col("surrogate")
     styled = (
-        F.when(new.isNull(), raw)
+        F.when(F.col("kind") == "initial", F.translate(raw, *_other_letters(key)))
+        .when(new.isNull(), raw)
         .when((F.upper(raw) == raw) & (F.lower(raw) != raw), F.upper(new))
         .when(F.col("kind").isin("email", "token"), new)
         .otherwise(F.initcap(new))
@@ -193,7 +305,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
 
     changed = (
         named.join(stage(replacements, "replacement-maps"), "_key")
-        .withColumn("text", rebuilt(F.split("text", ENTITY, -1)))
+        .withColumn("text", rebuilt(F.split("text", F.coalesce("_pattern", F.lit(ENTITY)), -1)))
         .withColumn("n_entities", F.size("_mentions"))
     )
     columns = [*documents.columns, "n_entities"]
