@@ -31,7 +31,23 @@ from saleslake.llm.staging import stage
 MALE = "Mr|Herr|Señor|Monsieur|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+AMERICAN = (
+    r"(?<![\p{N}+])(?:\+?1[ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])|\((?!0)\d{3}\)[ .-]?|(?!0)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+)
+_GAP = r"(?: ?\(0\) ?| ?[/–] ?|[ \u00A0\u202F.-])?"
+#: A plus sign and 8 to 15 digits, the area code perhaps in brackets.
+INTERNATIONAL = (
+    r"(?<![\p{N}+])\+(?=\d(?:[ \u00A0\u202F./()–-]{0,4}\d){7})"
+    rf"\d{{1,3}}(?:[ .-]?\(\d{{2,5}}\)(?:{_GAP}\d){{4,10}}|(?:{_GAP}\d){{5,12}})(?!\d)"
+)
+#: A leading 0 and at least 9 digits, but no date.
+NATIONAL = (
+    r"(?<![\p{L}\p{N}+]|\p{N}[.,:/-])(?!\d\d(?:[ ./-]\d\d[ ./-](?:19|20)\d\d(?!\d)|\.\d\d\.?[–-]))"
+    rf"(?:\(0\d{{1,5}}\)(?:{_GAP}\d){{4,10}}|0\d(?:{_GAP}\d){{7,14}})(?![\p{{L}}\p{{N}}])"
+)
+PHONE = f"(?:{AMERICAN}|{INTERNATIONAL}|{NATIONAL})"
+#: What a number keeps: the country's code and the 0 before an area code.
+PREFIX = r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:\D*\(0\))?|\(?0)"
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 CARD = r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|[A-Za-z]{2,4}[-_]?[0-9A-Za-z]{32,120})(?![\p{L}\p{N}])"
@@ -50,7 +66,7 @@ _NEXT = rf"(?!{OPENING}(?!\p{{L}})){_NAMED}"
 PERSON = rf"(?<!\p{{L}}){TITLE}(?:(?:{INITIALS}|\p{{Lu}} ){{1,4}}{_NEXT}|{_NAMED})(?: (?:{INITIALS}|\p{{Lu}} ){{0,4}}{_NEXT}){{0,3}}"
 #: A name without a form of address is noted as "surname:Smith", with the kind of its first word.
 BARE = "(surname|given name, (?:fe)?male):"
-ENTITY = f"{EMAIL}|{PHONE}|{ADDRESS}|{CARD}|{TOKEN}|{PERSON}"
+ENTITY = f"{EMAIL}|{ADDRESS}|{CARD}|{PHONE}|{TOKEN}|{PERSON}"
 #: Every text with an entity matches this; it is much cheaper to test.
 HINT = rf"[@\d]|(?:{MALE}|{FEMALE})[. ]"
 
@@ -95,8 +111,8 @@ def _parts(mention: Column) -> Column:
     kind = (
         F.when(mention.contains("@"), "email")
         .when(mention.rlike(_whole(ADDRESS)), "address")
-        .when(mention.rlike(_whole(PHONE)), "phone")
         .when(mention.rlike(_whole(CARD)), "card")
+        .when(mention.rlike(_whole(PHONE)), "phone")
         .otherwise("token")
     )
     return F.when(mention.rlike(f"^{BARE}|{_whole(PERSON)}"), let(F.regexp_extract(mention, f"^(?:{TITLE}|{BARE})", 0), named)).otherwise(F.array(part(kind, mention)))
@@ -220,10 +236,13 @@ def _surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     n = F.char_length(digits)
     changing = F.concat(F.substring(digits, n - 9, F.lit(3)), F.substring(digits, n - 3, F.lit(4)))
-    phone = let(
+    american = let(
         _digits(changing, salt),
         lambda d: F.concat(F.substring(digits, F.lit(1), n - 10), F.substring(d, 1, 3), F.lit("555"), F.substring(d, 4, 4)),
     )
+    kept = F.regexp_replace(F.regexp_extract(value, PREFIX, 0), r"\D", "")
+    elsewhere = F.concat(kept, _digits(F.substring(digits, F.char_length(kept) + 1, n), salt))
+    phone = F.when(value.rlike(_whole(AMERICAN)), american).otherwise(elsewhere)
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     size = F.lit(65536).cast("long")
     address = let(
