@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm import (
-    decontamination, hidden_markov, language_id, ngram_join, packing, quality_classifier, quality_ledger, surrogates, token_files, warc,
+    decontamination, hidden_markov, language_id, ngram_join, packing, quality_classifier, quality_ledger, simhash, surrogates, token_files, warc,
 )
 from saleslake.llm.staging import shared_folder
 
@@ -74,6 +74,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicate_groups(_table(spark, folder, "documents"), width=3, percent=90)
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints, over four-word shingles, differ in at most 4 of 64 bits."""
+    return simhash.near_duplicate_groups(_table(spark, folder, "documents"), width=4)
+
+
 def _remainder(divisor: int):
     """A document's share of a fixed split by its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor

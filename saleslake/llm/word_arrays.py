@@ -14,6 +14,8 @@ import pyarrow as pa
 _rng = np.random.default_rng(20240229)
 BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +76,21 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def spaced_words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with a-z for A-Z and one space between words, as one byte string.
+
+    With it come the (start, end) of every word in that string, and the first
+    word's number of each text, with the end.
+    """
+    raw, bounds = text_bytes(texts)
+    starts, ends, firsts = split_words(raw, bounds)
+    inside = ~SPACE[raw]
+    keep = inside.copy()
+    keep[1:] |= inside[:-1]
+    place = np.concatenate([[0], np.cumsum(keep)])
+    return np.where(inside, LOWER[raw], 32).astype(np.uint8)[keep].tobytes(), place[starts], place[ends], firsts
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES):
     """Cut a column into (first row, slice) pairs of about ``block_bytes`` each; texts stay whole."""
     _, bounds = text_bytes(texts)
