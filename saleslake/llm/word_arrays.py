@@ -13,6 +13,8 @@ import pyarrow as pa
 
 _rng = np.random.default_rng(20240229)
 BYTE_VALUES = _rng.integers(1, 2**64, 256, dtype=np.uint64)
+#: Byte values that tell A-Z from a-z.
+CASED_VALUES = BYTE_VALUES.copy()
 BYTE_VALUES[65:91] = BYTE_VALUES[97:123]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -69,10 +71,10 @@ def split_words(raw: np.ndarray, bounds: np.ndarray, separates: np.ndarray = SPA
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     up, down = _powers_for(len(raw))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[raw] * up[: len(raw)], out=sums[1:])
+    np.cumsum(values[raw] * up[: len(raw)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
