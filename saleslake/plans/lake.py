@@ -181,22 +181,44 @@ def _run_log(lake: Lake, run: str) -> str:
 
 
 def completed_steps(lake: Lake, run: str) -> dict[str, dict]:
-    """Steps of ``run`` already committed: step -> its record."""
+    """Steps of ``run`` already committed: step -> its latest record."""
     records = map(json.loads, storage.read_texts(lake.spark, _run_log(lake, run), ".json").values())
-    return {record["step"]: record for record in records}
+    return {record["step"]: record for record in sorted(records, key=lambda r: r["committed_at"])}
 
 
-def _record_step(lake: Lake, run: str, step: str, table: str) -> None:
+def recorded_runs(lake: Lake) -> list[str]:
+    return storage.child_folders(lake.spark, f"{lake.root}/_runs")
+
+
+def recorded_folders(lake: Lake) -> list[str]:
+    """Folders of table versions, or of partitions in older ones, that run records refer to."""
+    records = [r for run in recorded_runs(lake) for r in completed_steps(lake, run).values()]
+    return [r["location"] for r in records] + [folder for r in records for _, folder in r.get("borrowed", [])]
+
+
+def record_current_versions(lake: Lake) -> None:
+    """Make every run record refer to the versions that its tables have now, after a job has replaced them."""
+    for run in recorded_runs(lake):
+        for step, record in completed_steps(lake, run).items():
+            table = record["table_name"]
+            if lake.exists(table) and lake.table_location(table) != record["location"]:
+                _record_step(lake, run, step, table, f"{step}.{uuid.uuid4().hex}")
+
+
+def _record_step(lake: Lake, run: str, step: str, table: str, name: str | None = None) -> None:
     """Durably record that ``step`` committed ``table`` (one small file per step)."""
+    location = lake.table_location(table)
+    borrowed = [(v, folder) for v, folder in lake.partition_folders(table).items() if not folder.startswith(f"{location}/")]
     record = {
         "run": run,
         "step": step,
         "table_name": table,
-        "location": lake.table_location(table),
+        "location": location,
+        "borrowed": borrowed,
         "schema": lake.read(table).schema.jsonValue(),
         "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
     }
-    storage.write_text_atomically(lake.spark, f"{_run_log(lake, run)}/{step}.json", json.dumps(record))
+    storage.write_text_atomically(lake.spark, f"{_run_log(lake, run)}/{name or step}.json", json.dumps(record))
 
 
 def lake_steps(lake: Lake, source: tables.SourceTables) -> list[tuple[str, str, Layout, Callable[[], DataFrame]]]:
@@ -248,7 +270,8 @@ def run_lake(
         if step in done:
             if not lake.exists(table):
                 schema = T.StructType.fromJson(done[step]["schema"])
-                lake.register(table, done[step]["location"], layout, schema)
+                borrowed = {tuple(values): folder for values, folder in done[step].get("borrowed", [])}
+                lake.register(table, done[step]["location"], layout, schema, borrowed)
         else:
             action()
             _record_step(lake, run, step, table)

@@ -11,19 +11,25 @@ Every write of a table goes to a new version folder below the table's
 folder and becomes visible only when the catalog entry is switched to it.
 A write that fails part-way therefore leaves the previous table untouched,
 a rerun replaces the whole table (stale partitions included), and readers
-never see half a write.  A job that dies while it switches the entry leaves
-the old table under a second name; opening the lake again puts it back.
-Tables are always read by name.
+never see half a write.  Where the new version has the columns of the old one
+and no partitions, the entry is pointed to the new folder in one step.  Other
+switches rename two entries; a job that dies between them leaves the old table
+under a second name, and opening the lake puts it back once the switch is too
+old to be still running.  Tables are always read by name.
+
+Replaced versions stay on disk until ``plans.retention`` removes them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,6 +49,10 @@ ROOT_CONF = "spark.saleslake.root"
 # Catalog names of tables being written and of tables being replaced.
 STAGING = "_staging_"
 REPLACED = "_replaced_"
+# Follows the table's name in a replaced entry, before the second of the switch.
+SWITCHED_AT = "__at_"
+# A switch is a few catalog calls; after so many seconds its job counts as dead.
+LONGEST_SWITCH = 600
 
 PARTITIONS_PER_STATEMENT = 100
 
@@ -83,8 +93,11 @@ def default_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/saleslake"
 
 
-def _new_version() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+VERSION_TIME = "%Y%m%dT%H%M%S"
+
+
+def _new_version(written: _dt.datetime | None = None) -> str:
+    stamp = (written or _dt.datetime.now(_dt.timezone.utc)).strftime(VERSION_TIME)
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -93,6 +106,8 @@ class Lake:
     spark: SparkSession
     root: str
     database: str
+    #: Version folders that this object has written.
+    written: set[str] = field(default_factory=set)
 
     # -- names and places -------------------------------------------------
     def qualified(self, table: str) -> str:
@@ -111,16 +126,15 @@ class Lake:
         listed = self.spark.catalog.listTables(self.database)
         return sorted(t.name for t in listed if not t.isTemporary and not t.name.startswith((STAGING, REPLACED)))
 
-    def _provider(self, table: str) -> str | None:
+    def _description(self, table: str) -> dict[str, str]:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        return next((r.data_type for r in rows if r.col_name == "Provider"), None)
+        return {r.col_name: r.data_type for r in rows}
+
+    def _provider(self, table: str) -> str | None:
+        return self._description(table).get("Provider")
 
     def table_location(self, table: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        for row in rows:
-            if row.col_name == "Location":
-                return row.data_type
-        return None
+        return self._description(table).get("Location")
 
     @contextmanager
     def staged(self, df: DataFrame) -> Iterator[DataFrame]:
@@ -140,13 +154,15 @@ class Lake:
         location: str,
         layout: Layout = REFINED_LAYOUT,
         mode: str = "overwrite",
+        written: _dt.datetime | None = None,
     ) -> DataFrame:
         """Store ``df`` as ``table`` with files under ``location``.
 
         ``mode`` is ``overwrite`` (replace the whole table), ``ignore``
         (create only if the table is not registered; refuse a location that
         already holds files no registered table owns) or ``error`` (fail if
-        the table exists).  Returns the stored table read back by name.
+        the table exists).  ``written`` dates the version, by default now.
+        Returns the stored table read back by name.
         """
         if mode not in ("overwrite", "ignore", "error"):
             raise ValueError(f"unsupported write mode {mode!r}")
@@ -159,7 +175,7 @@ class Lake:
             raise LocationNotEmpty(
                 f"{location} holds files but no registered table {table}; refusing to write over them"
             )
-        version = f"{location.rstrip('/')}/{_new_version()}"
+        version = f"{location.rstrip('/')}/{_new_version(written)}"
         staging = f"{STAGING}{table}_{uuid.uuid4().hex[:8]}"
         self._write_staging(df, staging, version, layout)
         self._swap(staging, table)
@@ -172,28 +188,49 @@ class Lake:
             writer = writer.partitionBy(*layout.partition_by)
         if layout.bucket_by:
             writer = writer.bucketBy(layout.buckets, *layout.bucket_by)
+        self.written.add(path)
         writer.mode("error").saveAsTable(self.qualified(staging))
 
+    def _only_files_differ(self, staging: str, table: str) -> bool:
+        """Whether ``table`` becomes ``staging`` by a change of its folder alone."""
+        new, old = self._description(staging), self._description(table)
+        if "# Partition Information" in new or "# Partition Information" in old:
+            return False
+        alike = ("Provider", "Num Buckets", "Bucket Columns", "Storage Properties")
+        return self.read(staging).schema == self.read(table).schema and all(new.get(k) == old.get(k) for k in alike)
+
     def _swap(self, staging: str, table: str) -> None:
+        """Make ``staging`` the table; the files of the old one stay, so readers that began on them can finish."""
+        if self.exists(table) and self._only_files_differ(staging, table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{self.table_location(staging)}'")
+            self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+            self.spark.sql(f"DROP TABLE {self.qualified(staging)}")
+            return
         # The old entry is kept under another name until the new one stands.
-        # Dropping it leaves its files: readers that began on them can finish.
-        replaced = f"{REPLACED}{table}"
-        had_table = self.exists(table)
-        if had_table:
+        replaced = f"{REPLACED}{table}{SWITCHED_AT}{int(time.time())}"
+        if self.exists(table):
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(replaced)}")
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(replaced)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
-        if had_table:
-            self.spark.sql(f"DROP TABLE {self.qualified(replaced)}")
-
-    def restore_interrupted(self) -> None:
+        try:
+            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+            # Another job has put a table there meanwhile; the later write replaces it.
+            self._swap(staging, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(replaced)}")
+
+    def restore_interrupted(self, older_than: float = LONGEST_SWITCH) -> None:
         """Undo table switches that a stopped job left half done.
 
         A table that lost its name gets it back; where the new table already
-        stands, the old entry goes.  Run it only while no job writes to the lake.
+        stands, the old entry goes.  Switches begun in the last ``older_than``
+        seconds may still be running and are left alone.
         """
         for entry in (t.name for t in self.spark.catalog.listTables(self.database) if t.name.startswith(REPLACED)):
-            table = entry.removeprefix(REPLACED)
+            table, _, begun = entry.removeprefix(REPLACED).partition(SWITCHED_AT)
+            if time.time() - int(begun or 0) < older_than:
+                continue
             if self.exists(table):
                 self.spark.sql(f"DROP TABLE {self.qualified(entry)}")
             else:
@@ -252,17 +289,18 @@ class Lake:
         location = self.table_location(table) or self.root
         version = f"{location.rstrip('/').rsplit('/', 1)[0]}/{_new_version()}"
         self._write_staging(rows, staging, version, layout)
-        kept = [_partition_spec(layout.partition_by, v) for v in self.partitions(table) if v not in set(touched)]
-        for k in range(0, len(kept), PARTITIONS_PER_STATEMENT):
-            added = " ".join(
-                f"PARTITION ({spec}) LOCATION '{self._partition_location(table, spec)}'"
-                for spec in kept[k : k + PARTITIONS_PER_STATEMENT]
-            )
-            self.spark.sql(f"ALTER TABLE {self.qualified(staging)} ADD {added}")
+        kept = {v: folder for v, folder in self.partition_folders(table).items() if v not in set(touched)}
+        self._add_partitions(staging, layout.partition_by, kept)
         self._swap(staging, table)
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return self.read(table)
 
+    def _add_partitions(self, table: str, columns: tuple[str, ...], folders: dict[tuple, str]) -> None:
+        entries = [f"PARTITION ({_partition_spec(columns, v)}) LOCATION '{folder}'" for v, folder in folders.items()]
+        for k in range(0, len(entries), PARTITIONS_PER_STATEMENT):
+            added = " ".join(entries[k : k + PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {added}")
+
     def partitions(self, table: str) -> dict[tuple, str]:
         """The catalog's partitions of ``table``: typed values -> relative folder.
 
@@ -291,8 +329,23 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE FORMATTED {self.qualified(table)} PARTITION ({spec})").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def register(self, table: str, location: str, layout: Layout, schema: T.StructType) -> DataFrame:
-        """Register existing files at ``location`` as ``table`` with the schema they were written with."""
+    def partition_folders(self, table: str) -> dict[tuple, str]:
+        """Where each partition of ``table`` lies; none for a table without partitions."""
+        if "# Partition Information" not in self._description(table):
+            return {}
+        columns = self.partition_columns(table)
+        return {v: self._partition_location(table, _partition_spec(columns, v)) for v in self.partitions(table)}
+
+    def partition_columns(self, table: str) -> tuple[str, ...]:
+        return tuple(c.name for c in self.spark.catalog.listColumns(f"{self.database}.{table}") if c.isPartition)
+
+    def register(
+        self, table: str, location: str, layout: Layout, schema: T.StructType, borrowed: dict[tuple, str] | None = None
+    ) -> DataFrame:
+        """Register existing files at ``location`` as ``table`` with the schema they were written with.
+
+        ``borrowed`` are partitions that lie in other folders.
+        """
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         self.spark.sql(
@@ -301,6 +354,7 @@ class Lake:
         )
         if layout.partition_by:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+            self._add_partitions(table, layout.partition_by, borrowed or {})
         return self.read(table)
 
 
