@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.dates import utc_instant, utc_wall_clock
-from saleslake.operators import changes
-from saleslake.operators.layout import rebalance_for_write
-from saleslake.operators.sales import one_per_key
+from saleslake.plans import compaction
 from saleslake.sources.lake import AVRO, BRONZE, REFINED_LAYOUT, SILVER, Lake, Layout, new_lake
 
 # Declared schemas of the files that arrive.
@@ -30,12 +28,6 @@ CHANGES_SCHEMA = (
     "eventid bigint, dateid bigint, qtysold int, pricepaid decimal(8,2), commission decimal(8,2), "
     "saletime timestamp_ntz, changed_at timestamp_ntz, captured_at timestamp_ntz, channel string"
 )
-# Per-salesid change state kept by the streaming merge.
-STATE_SCHEMA = (
-    "salesid bigint, listid bigint, sellerid bigint, buyerid bigint, eventid bigint, dateid bigint, "
-    "qtysold int, pricepaid decimal(8,2), commission decimal(8,2), saletime timestamp_ntz, "
-    "channel string, op string, change_id bigint"
-)
 
 SALES_FILES = "ticket_sales*.parquet"
 CHANGE_FILES = "sales_changes*.parquet"
@@ -150,18 +142,7 @@ def hourly_sales_stream(lake: Lake, folder: str, pattern: str = SALES_FILES, fil
 
 # -- change-log merge ----------------------------------------------------------
 
-STATE_TABLE = "sales_change_state"
-BASE_TABLE = "refined_sales_base"
-STATE_LAYOUT = Layout(fmt="parquet", options={"compression": "snappy"}, partition_by=("bucket",))
-
-
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col("salesid")), F.lit(buckets)).cast("int"))
-
-
-def current_sales(lake: Lake) -> DataFrame:
-    """The merged sales: the base snapshot with the latest change of each sale applied."""
-    return changes.apply_changes(lake.read(BASE_TABLE), lake.read(STATE_TABLE).drop("bucket"))
+STATE_TABLE = compaction.APPLIED_TABLE
 
 
 def merge_change_stream(
@@ -170,52 +151,30 @@ def merge_change_stream(
     folder: str,
     pattern: str = CHANGE_FILES,
     files_per_batch: int | None = None,
-    buckets: int = 64,
+    buckets: int = compaction.BUCKETS,
 ) -> DataFrame:
-    """Fold arriving change-log files into the per-salesid change state.
-
-    The state holds, per salesid, the change with the greatest change_id
-    seen so far, partitioned into ``buckets`` hash buckets of salesid.
-    Folding is a max-by aggregate, so a redelivered change counts once, an
-    older change arriving after a newer one changes nothing, and a batch
-    re-run after a failure gives the same state.  Each micro-batch reads and
-    rewrites only the buckets its changes fall in, and swaps them in after
-    they are fully written.  Returns the merged sales (see
-    :func:`current_sales`).
+    """Merge arriving change-log files into refined_sales, which is current after every batch.
+
+    The table starts as ``base``.  It lies in ``buckets`` hash buckets of
+    salesid; a batch rewrites only the buckets that its changes fall in.  The
+    change_id last applied to each sale is kept, so a redelivered change, an
+    older one that arrives later or a batch that runs again changes nothing.
     """
-    spark = lake.spark
-    if not lake.exists(BASE_TABLE):
-        lake.write(one_per_key(base, "salesid"), BASE_TABLE, lake.location(SILVER, "sales_base"), REFINED_LAYOUT)
-    if not lake.exists(STATE_TABLE):
-        empty = _with_bucket(spark.createDataFrame([], STATE_SCHEMA), buckets)
-        lake.write(empty, STATE_TABLE, lake.location(SILVER, STATE_TABLE), STATE_LAYOUT)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        arrived = _with_bucket(changes.latest_changes(batch), buckets).persist()
-        try:
-            touched = sorted(r.bucket for r in arrived.select("bucket").distinct().collect())
-            if not touched:
-                return
-            old = lake.read(STATE_TABLE).where(F.col("bucket").isin(touched)).drop("bucket")
-            folded = _with_bucket(changes.fold_changes(old, arrived.drop("bucket")), buckets)
-            folded = rebalance_for_write(folded, STATE_LAYOUT.partition_by)
-            lake.replace_partitions(folded, STATE_TABLE, STATE_LAYOUT, [(b,) for b in touched])
-        finally:
-            arrived.unpersist()
-
-    stream = read_file_stream(spark, folder, CHANGES_SCHEMA, pattern, files_per_batch)
+    if not lake.exists(STATE_TABLE) or not lake.exists(compaction.SALES_TABLE):
+        compaction.start_sales(lake, base, buckets)
+    stream = read_file_stream(lake.spark, folder, CHANGES_SCHEMA, pattern, files_per_batch)
     _run(
-        stream.writeStream.foreachBatch(fold)
+        stream.writeStream.foreachBatch(lambda batch, _: compaction.fold_in(lake, batch, buckets))
         .option("checkpointLocation", checkpoint_location(lake, "sales_change_merge"))
         .trigger(availableNow=True)
         .start()
     )
-    return current_sales(lake)
+    return compaction.stored_sales(lake)
 
 
 def compact_merged_sales(lake: Lake) -> DataFrame:
-    """Store the merged sales as refined_sales (base plus applied changes)."""
-    return lake.write(current_sales(lake), "refined_sales", lake.location(SILVER, "sales"), REFINED_LAYOUT)
+    """Fold in changes that wait outside the stream as well; returns the refined sales."""
+    return compaction.compact(lake)
 
 
 # -- windowed change counts ----------------------------------------------------
@@ -290,12 +249,11 @@ def streaming_hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_changes_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the streamed change log into the sales and store the result as refined_sales."""
+    """Merge the streamed change log into the stored refined_sales, batch by batch."""
     from saleslake.sources.tables import SourceTables
 
     lake = new_lake(spark)
-    merge_change_stream(lake, SourceTables(spark, source_dir).sales, source_dir)
-    return compact_merged_sales(lake)
+    return merge_change_stream(lake, SourceTables(spark, source_dir).sales, source_dir)
 
 
 def windowed_changes_with_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
