@@ -24,14 +24,16 @@ def distinct_buyers_by_month(sales: DataFrame, relative_error: float = 0.01) ->
 def ticket_prices_by_group(sales: DataFrame, events: DataFrame, category: DataFrame) -> DataFrame:
     """(catgroup, price) for every sale with a price, once per distinct group of its event.
 
+    The price is the double nearest to the quotient, as whole cents are divided.
     A sale whose event has no category group falls in the null group.
     """
     groups = event_category_lookup(events, category).select("eventid", "catgroup").distinct()
     priced = one_per_key(sales, "salesid").where(
         F.col("pricepaid").isNotNull() & F.col("qtysold").isNotNull() & (F.col("qtysold") > 0)
     )
+    cents = (F.col("pricepaid") * 100).cast("long").cast("double")
     return priced.join(groups, "eventid", "left").select(
-        "catgroup", (F.col("pricepaid") / F.col("qtysold")).alias("price")
+        "catgroup", (cents / (F.col("qtysold").cast("double") * 100)).alias("price")
     )
 
 

@@ -60,14 +60,13 @@ def reference_orphans(tables: dict[str, DataFrame], references: tuple[tuple[str,
         F.count(F.when(orphan, F.lit(1))).cast("bigint").alias("orphan_keys"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
     )
-    parent_of = F.create_map(*[x for c, cc, p, _pc in references for x in (F.lit(f"{c}.{cc}"), F.lit(p))])
-    return counts.select(
+    # An empty child table has no counts, but its references are reported too.
+    listed = counts.sparkSession.createDataFrame([r[:3] for r in references], "child_table string, child_column string, parent_table string")
+    return listed.join(counts, ["child_table", "child_column"], "left").select(
         "child_table",
         "child_column",
-        parent_of[F.concat_ws(".", "child_table", "child_column")].alias("parent_table"),
-        "orphan_rows",
-        "orphan_keys",
-        "null_rows",
+        "parent_table",
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("orphan_rows", "orphan_keys", "null_rows")],
     )
 
 

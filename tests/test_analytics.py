@@ -121,3 +121,11 @@ def test_influence_rank_matches_power_iteration(spark, sf0001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for u, i in index.items():
         assert abs(got[u] - rank[i]) < 1e-9
+
+
+def test_ticket_price_is_the_nearest_double(spark, odd):
+    # One made-up sale: 10.00 for 3 tickets.
+    sales = spark.createDataFrame([(1, 1, 3)], "salesid long, eventid long, qtysold int").selectExpr("*", "cast(10 as decimal(8,2)) as pricepaid")
+    src = SourceTables(spark, odd)
+    prices = approx.ticket_prices_by_group(sales, src.events.limit(0), src.category)
+    assert [r.price for r in prices.collect()] == [10 / 3]

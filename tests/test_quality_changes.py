@@ -89,3 +89,12 @@ def test_change_log_in_two_pieces_gives_the_same_gold_table(spark, sf0001):
     pieces = changes.apply_change_log(lake, src, src.sales_changes.where(f"change_id > {middle}"))
     assert sorted_rows(pieces) == whole
     assert sorted_rows(lake.read("refined_sales")) == sorted_rows(changes.sales_changes_merge(spark, sf0001))
+
+
+def test_orphan_report_lists_references_of_empty_tables(spark):
+    from saleslake.operators.quality import reference_orphans
+
+    # Made-up tables; nothing refers to anything yet.
+    frames = {"child": spark.createDataFrame([], "a long, b long"), "parent": spark.createDataFrame([(1,)], "id long")}
+    report = reference_orphans(frames, (("child", "a", "parent", "id"), ("child", "b", "parent", "id")))
+    assert sorted(tuple(r) for r in report.collect()) == [("child", "a", "parent", 0, 0, 0), ("child", "b", "parent", 0, 0, 0)]
