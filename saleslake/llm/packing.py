@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.llm.staging import stage
-from saleslake.llm.tokens import ID_BYTES, WordEncoder
+from saleslake.llm.tokens import ID_BYTES, word_encoder
 from saleslake.llm.word_arrays import blocks
 
 #: Groups in which pieces of one length are numbered, so that no common length meets in one task.
@@ -40,7 +40,7 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     width = capacity * ID_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, keeps_spaces=True)
+        encoder = word_encoder(tokenizer, keeps_spaces=True)
         for batch in batches:
             for first, texts in blocks(batch.column("text"), 4 << 20):
                 ids = batch.column("doc_id").slice(first, len(texts)).to_pylist()

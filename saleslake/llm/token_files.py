@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.llm.staging import stage
-from saleslake.llm.tokens import WordEncoder
+from saleslake.llm.tokens import word_encoder
 from saleslake.llm.word_arrays import blocks
 
 NO_ID = np.iinfo(np.int64).min
@@ -48,7 +48,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, keeps_spaces=False)
+        encoder = word_encoder(tokenizer, keeps_spaces=False)
         kind = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         end = np.array([end_id], dtype="<u4").tobytes()
         files, path = open_folder(folder)

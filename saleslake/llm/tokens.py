@@ -4,26 +4,29 @@ The tokenizers used here never join a word that ends before a space with what
 follows the space, so a text's ids are those of its space-separated words in
 order.  Words are encoded by the library, many in one call, and kept; a text is
 then a join of known byte strings.  Texts in which a space meets other white
-space, where the rule does not hold, are encoded whole.
+space, or that hold one of the tokenizer's special tokens, do not follow the
+rule and are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
-import re
+from functools import cache
 
 import numpy as np
 
-_IRREGULAR = re.compile(r"^\s|\s$|\s \s?| \s")
 ID_BYTES = 4
 WORDS_PER_CALL = 256
+#: Signs that make a token apart from the letters before them.
+PUNCTUATION = ".,;:!?"
 
 
 class WordEncoder:
     """Texts to ids, as little-endian unsigned 32-bit bytes.
 
     ``keeps_spaces``: whether ids depend on the space before a word.
-    ``cached_words`` bounds the memory of a worker; beyond it the cache starts afresh.
+    ``cached_words`` bounds the memory of a worker: beyond it, words that did
+    not occur since the cache was last half full are forgotten.
     """
 
     def __init__(self, path: str, keeps_spaces: bool, cached_words: int = 800_000):
@@ -31,10 +34,14 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.keeps_spaces = keeps_spaces
         self.cached_words = cached_words
-        self.known: dict[str, bytes] = {}
+        #: Ids of each word; none for what the rule above does not hold for.
+        self.known: dict[str, bytes | None] = {}
+        self.earlier: dict[str, bytes | None] = {}
+        self.endings: dict[str, bytes] = {}
+        self.ignores_case = self.ids("A") == self.ids("a")
         # A sign that is a token of its own wherever it stands between words.
         self.mark = "\r" if keeps_spaces else "\x01"
         ids = self.ids(f"a{self.mark} b" if keeps_spaces else f"a {self.mark} b")
@@ -46,6 +53,32 @@ class WordEncoder:
     def _bytes(self, text: str) -> bytes:
         return np.array(self.ids(text), dtype="<u4").tobytes()
 
+    def _ending(self, signs: str) -> bytes:
+        """Ids of punctuation right after a letter."""
+        if signs not in self.endings:
+            self.endings[signs] = self._bytes(f"a{signs}")[len(self._bytes("a")) :]
+        return self.endings[signs]
+
+    def _remembered(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that the older half of the cache knows; they count as recent again."""
+        again = {w: self.earlier[w] for w in words if w in self.earlier}
+        self.known.update(again)
+        return again.keys()
+
+    def _learn_all(self, words: set[str]) -> None:
+        """Learn ``words``; those that differ in case or final punctuation alone are encoded once."""
+        uneven = {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
+        self.known.update(dict.fromkeys(uneven))
+        parts = {}
+        for word in words - uneven:
+            stem = word.rstrip(PUNCTUATION)
+            if not stem or not (stem[-1].isascii() and stem[-1].isalpha()):
+                stem = word
+            parts[word] = (stem.lower() if self.ignores_case and stem.isascii() else stem), word[len(stem) :]
+        stems = {stem for stem, _ in parts.values()}.difference(self.known)
+        self._learn(list(stems - self._remembered(stems)))
+        self.known.update({w: self.known[stem] + self._ending(signs) if signs else self.known[stem] for w, (stem, signs) in parts.items()})
+
     def _learn(self, words: list[str]) -> None:
         before = " " if self.keeps_spaces else ""
         plain = [w for w in words if self.mark not in w] if self.mark_id is not None else []
@@ -67,20 +100,25 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        if len(self.known) > self.cached_words:
-            self.known = {}
-        split = [None if not t or _IRREGULAR.search(t) else t.split(" ") for t in texts]
+        if len(self.known) > self.cached_words // 2:
+            self.known, self.earlier = {}, self.known
+        whole = [not t or t[0].isspace() or any(s in t for s in self.special) for t in texts]
+        split = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
         rest = 1 if self.keeps_spaces else 0
-        unknown = set().union(*(w[rest:] for w in split if w is not None)).difference(self.known)
-        if unknown:
-            self._learn(list(unknown))
-        known = self.known.__getitem__
-        out = []
-        for text, words in zip(texts, split):
-            if words is None:
-                out.append(self._bytes(text) if text else b"")
-            elif self.keeps_spaces:
-                out.append(self._bytes(words[0]) + b"".join(map(known, words[1:])))
-            else:
-                out.append(b"".join(map(known, words)))
-        return out
+        unknown = set().union(*(words[rest:] for words in split)).difference(self.known)
+        self._learn_all(unknown - self._remembered(unknown))
+        return [self._bytes(t or "") if w else self._joined(t, words) for t, words, w in zip(texts, split, whole)]
+
+    def _joined(self, text: str, words: list[str]) -> bytes:
+        try:
+            if self.keeps_spaces:
+                return self._bytes(words[0]) + b"".join(map(self.known.__getitem__, words[1:]))
+            return b"".join(map(self.known.__getitem__, words))
+        except TypeError:  # a word without ids of its own
+            return self._bytes(text)
+
+
+@cache
+def word_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
+    """The encoder of this worker process, with the words that earlier tasks have learnt."""
+    return WordEncoder(path, keeps_spaces)
