@@ -43,7 +43,7 @@ from saleslake.operators.graph import connected_components
 #: that orders shingles has this fixed size whatever the corpus.
 FREQUENCY_BITS = 20
 #: Partners that a document meets per shared shingle after the leader, and the samples' growth.
-FIRST_PARTNERS, PARTNER_GROWTH = 4, 8
+FIRST_PARTNERS, PARTNER_GROWTH = 4, 64
 
 PROFILE = f"doc_id long, n_shingles long, digest binary, {SCHEMA}"
 
