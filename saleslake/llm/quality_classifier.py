@@ -89,7 +89,10 @@ def fit(numbers: np.ndarray, owner: np.ndarray, grades: np.ndarray) -> tuple[np.
 
 
 def train(documents: DataFrame, ratings: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weights by hashed word, and thresholds, from (doc_id, grade); null ratings are ignored."""
+    """Weights by hashed word, and thresholds, from (doc_id, grade); null ratings are ignored.
+
+    Without any rated document the model gives every text the grade 0.
+    """
     rated = (
         ratings.where("doc_id is not null and grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     )
@@ -104,13 +107,17 @@ def train(documents: DataFrame, ratings: DataFrame) -> tuple[np.ndarray, np.ndar
                 owners.append(n + np.repeat(np.arange(len(part)), np.diff(firsts)))
                 grades.append(batch.column("grade").slice(first, len(part)).to_numpy(zero_copy_only=False).astype(np.int64))
                 n += len(part)
-        used, weights, thresholds = fit(np.concatenate(numbers), np.concatenate(owners), np.concatenate(grades)) if n else ([], [], [0.0])
+        if not n:
+            return
+        used, weights, thresholds = fit(np.concatenate(numbers), np.concatenate(owners), np.concatenate(grades))
         yield pa.record_batch([pa.array([x], pa.list_(t)) for x, t in ((used, pa.int64()), (weights, pa.float64()), (thresholds, pa.float64()))], names=["used", "weights", "thresholds"])
 
     fitted = sample.withColumnRenamed("text", "numbers_of").repartition(1).mapInArrow(
         gather, "used array<long>, weights array<double>, thresholds array<double>"
     ).toArrow()
     dense = np.zeros(1 << WEIGHT_BITS, dtype=np.float32)
+    if not fitted.num_rows:
+        return dense, np.array([np.inf])
     dense[np.array(fitted["used"][0].as_py(), dtype=np.int64)] = fitted["weights"][0].as_py()
     return dense, np.array(fitted["thresholds"][0].as_py())
 

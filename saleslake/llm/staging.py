@@ -17,12 +17,15 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new path, seen by every executor, for files of one run.
 
     It lies under ``spark.checkpoint.dir``.  Where neither that setting nor a
-    checkpoint folder of the running session exists, as in local tests, a
-    temporary folder becomes the session's checkpoint folder.
+    checkpoint folder of the running session exists, a temporary folder becomes
+    the checkpoint folder of a local session; on a cluster, whose executors
+    would not share it, that is an error.
     """
     context = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="saleslake-")
         context.setCheckpointDir(base)
     return f"{qualify(spark, base).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
