@@ -7,6 +7,7 @@ piece, with digests of the operator's real output where that is large.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,16 @@ from saleslake.llm import (
 )
 from saleslake.llm.staging import shared_folder
 
-#: Key of the surrogates in jobs that are not given one; set a secret of your own for data that leaves the house.
-SURROGATE_KEY = "saleslake"
+SURROGATE_KEY_CONF = "spark.saleslake.surrogateKey"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret key for surrogates.
+
+    Where none is set, each run draws a key of its own that nobody keeps: the
+    surrogates of two runs then differ.
+    """
+    return spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,7 +56,7 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced."""
-    return surrogates.replace_personal_data(_table(spark, folder, "documents"), SURROGATE_KEY)
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), surrogate_key(spark))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

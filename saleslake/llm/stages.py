@@ -33,7 +33,7 @@ def keep_uncontaminated(spark: SparkSession, documents: DataFrame, folder: str)
 def replace_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data in their texts."""
     whole = documents.select("text", F.struct("*").alias("row"))
-    replaced = surrogates.replace_personal_data(whole, jobs.SURROGATE_KEY)
+    replaced = surrogates.replace_personal_data(whole, jobs.surrogate_key(spark))
     return replaced.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 

@@ -286,8 +286,22 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """``documents`` with every detected entity in ``text`` replaced, and ``n_entities``, their number."""
-    documents = documents.drop("n_entities")
+    """``documents`` with every detected entity in ``text`` replaced, and ``n_entities``, their number.
+
+    All other columns are kept, whatever their names; only a column named
+    ``n_entities`` gives way to the number.  Whoever has ``key`` can restore
+    some of the originals.
+    """
+    others = [c for c in documents.columns if c not in ("text", "n_entities")]
+    row = F.struct(*[F.col(f"`{c}`") for c in others]) if others else F.lit(0)
+    replaced = _replaced(documents.select("text", row.alias("row")), key)
+    return replaced.select(
+        *[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns if c != "n_entities"], "n_entities"
+    )
+
+
+def _replaced(documents: DataFrame, key: str) -> DataFrame:
+    """``replace_personal_data`` for (text, row)."""
     hinted = F.coalesce(F.col("text").rlike(HINT), F.lit(False))
     suspects = stage(
         documents.where(hinted)
