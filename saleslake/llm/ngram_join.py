@@ -5,10 +5,12 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 prefix join:
 
 1. Documents with the same shingle set collapse into one (by a 128-bit digest).
-2. Shingles are put in one global order, rare ones first.  Sets this similar
-   share a shingle within the first ``n - ceil(percent * n / 100) + 1`` of each
-   (the prefix).  Documents with the same prefix and size collapse into one
-   group, and only groups meet on prefix shingles.
+2. Shingles are put in one global order: the rarer a shingle's rarest word, the
+   earlier.  Sets this similar share a shingle within the first
+   ``n - ceil(percent * n / 100) + 1`` of each (the prefix).  A shingle whose
+   rarest word occurs once in the corpus can have no partner and is not sent.
+   Documents with the same prefix and size collapse into one group, and only
+   groups meet on prefix shingles.
 3. Groups that meet are filtered by size and by the position of the shared
    shingle, expanded to members, and every member pair that is left is verified
    on the whole sets.
@@ -36,11 +38,12 @@ from pyspark.sql import functions as F
 
 from saleslake.llm.staging import discard, shared_folder, stage
 from saleslake.llm.vectors import SCHEMA, summed_vectors, vector_blocks
-from saleslake.llm.word_arrays import blocks, mix, shingle_sets
+from saleslake.llm.word_arrays import blocks, hashed_words, mix, ranked_shingle_sets, shingle_sets
 from saleslake.operators.graph import connected_components
 
-#: Shingle frequencies are counted in 2**FREQUENCY_BITS buckets, so the table
-#: that orders shingles has this fixed size whatever the corpus.
+#: Word frequencies are counted in 2**FREQUENCY_BITS buckets, so the table
+#: that orders shingles has this fixed size whatever the corpus.  Words that
+#: share a bucket only seem more frequent than they are.
 FREQUENCY_BITS = 20
 #: Partners that a document meets per shared shingle after the leader, and the samples' growth.
 FIRST_PARTNERS, PARTNER_GROWTH = 4, 64
@@ -48,6 +51,10 @@ FIRST_PARTNERS, PARTNER_GROWTH = 4, 64
 PROFILE = f"doc_id long, n_shingles long, digest binary, {SCHEMA}"
 
 
+def _buckets(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+
 def _lists(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(values.view(np.int64)))
 
@@ -65,17 +72,16 @@ def _profile(width: int):
         counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint32)
         for batch in batches:
             for first, texts in blocks(batch.column("text")):
-                shingles, firsts = shingle_sets(texts, width)
-                counts += np.bincount(
-                    (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(counts)
-                ).astype(np.uint32)
+                words, firsts = hashed_words(texts)
+                counts += np.bincount(_buckets(words), minlength=len(counts)).astype(np.uint32)
+                shingles, firsts, _ = ranked_shingle_sets(words, firsts, np.zeros(len(words), np.uint8), width)
                 n = len(texts)
                 ids = batch.column("doc_id").slice(first, n).cast(pa.int64())
                 none = [pa.nulls(n, t) for t in (pa.string(), pa.int32(), pa.binary())]
                 yield pa.record_batch(
                     [ids, pa.array(np.diff(firsts).astype(np.int64)), pa.array(_digests(shingles, firsts), pa.binary()), *none], names=names
                 )
-        table = vector_blocks({"shingles": counts})
+        table = vector_blocks({"words": counts})
         none = [pa.nulls(len(table), t) for t in (pa.int64(), pa.int64(), pa.binary())]
         yield pa.record_batch([*none, *table.columns], names=names)
 
@@ -83,9 +89,9 @@ def _profile(width: int):
 
 
 def _frequency_ranks(profile: DataFrame) -> np.ndarray:
-    """Rounded log2 frequency of each bucket of shingles: one byte a bucket."""
+    """Rounded log2 frequency of each bucket of words, one byte a bucket; at most 1 for words that occur once."""
     blocks_of = profile.where("block is not null").select("name", "block", "counts")
-    counts = summed_vectors(blocks_of, 1 << FREQUENCY_BITS).get("shingles", np.zeros(1 << FREQUENCY_BITS))
+    counts = summed_vectors(blocks_of, 1 << FREQUENCY_BITS).get("words", np.zeros(1 << FREQUENCY_BITS))
     return np.ceil(np.log2(counts + 1)).astype(np.uint8)
 
 
@@ -93,23 +99,26 @@ def _prefixes(width: int, percent: int, ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(batch.column("text")):
-                shingles, firsts = shingle_sets(texts, width)
+                words, firsts = hashed_words(texts)
+                shingles, firsts, rank = ranked_shingle_sets(words, firsts, ranks.value[_buckets(words)], width)
                 digests = _digests(shingles, firsts)
                 sizes = np.diff(firsts)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                rank = ranks.value[(shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
                 order = np.argsort(owner * 256 + rank, kind="stable")
                 place = np.arange(len(owner)) - firsts[owner]
-                keep = place < (sizes - -(-percent * sizes // 100) + 1)[owner]
+                in_prefix = place < (sizes - -(-percent * sizes // 100) + 1)[owner]
+                alone = rank[order] <= 1
+                keep = in_prefix & ~alone
                 kept = np.concatenate([[0], np.cumsum(np.bincount(owner[keep], minlength=len(sizes)))])
                 yield pa.record_batch(
                     [
                         batch.column("doc_id").slice(first, len(texts)).cast(pa.int64()),
                         pa.array(digests, pa.binary()),
                         pa.array(sizes.astype(np.int64)),
+                        pa.array(np.bincount(owner[in_prefix & alone], minlength=len(sizes)).astype(np.int64)),
                         _lists(shingles[order][keep], kept),
                     ],
-                    names=["doc_id", "digest", "n", "prefix"],
+                    names=["doc_id", "digest", "n", "skipped", "prefix"],
                 )
 
     return run
@@ -162,9 +171,9 @@ def _compared(texts: DataFrame, pairs: DataFrame, width: int, name: str, kind: s
 
 
 def _groups(prefixes: DataFrame) -> DataFrame:
-    """(group_key, head, documents, n, prefix): documents with one prefix and size, named by their smallest id."""
+    """(group_key, head, documents, prefix): documents with one prefix and size, named by their smallest id."""
     return prefixes.groupBy("group_key").agg(
-        F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("documents"), F.first("n").alias("n"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("documents"), F.first("prefix").alias("prefix")
     )
 
 
@@ -183,7 +192,9 @@ def _shared_shingles(groups: DataFrame, percent: int) -> DataFrame:
         return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(size_class + steps, F.lit(64)).cast("int"))
 
     early = (F.col("n") - F.col("pos")) * (100 + percent) >= F.col("n") * (2 * percent)
-    tokens = groups.select("head", "documents", "n", F.posexplode("prefix").alias("pos", "token"))
+    tokens = groups.select("head", "documents", "group_key.*", F.posexplode("prefix").alias("place", "token")).select(
+        "head", "documents", "n", (F.col("skipped") + F.col("place")).alias("pos"), "token"
+    )
     shared = tokens.groupBy("token").agg(
         F.sum("documents").alias("g"), F.bit_or(bit(0)).alias("sizes"),
         F.coalesce(F.bit_or(F.when(early, bit(0))), F.lit(0).cast("long")).alias("early_sizes"),
@@ -286,10 +297,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     ranks = spark.sparkContext.broadcast(_frequency_ranks(profile))
     prefixes = stage(
-        texts.mapInArrow(_prefixes(width, percent, ranks), "doc_id long, digest binary, n long, prefix array<long>")
+        texts.mapInArrow(_prefixes(width, percent, ranks), "doc_id long, digest binary, n long, skipped long, prefix array<long>")
+        .where(F.size("prefix") > 0)
         .join(sets_of.select(F.col("digest"), F.col("id").alias("doc_id")), ["digest", "doc_id"], "left_semi")
         .dropDuplicates(["digest"])
-        .withColumn("group_key", F.struct("n", F.xxhash64("prefix"), F.hash("prefix"))),
+        .withColumn("group_key", F.struct("n", "skipped", F.xxhash64("prefix").alias("x"), F.hash("prefix").alias("y"))),
         "prefixes",
     )
     groups = stage(_groups(prefixes), "prefix-groups")

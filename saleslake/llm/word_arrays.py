@@ -117,19 +117,26 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words has one shingle of all its words; one without words has none.
     """
     words, firsts = hashed_words(texts)
+    return ranked_shingle_sets(words, firsts, np.zeros(len(words), np.uint8), width)[:2]
+
+
+def ranked_shingle_sets(words: np.ndarray, firsts: np.ndarray, ranks: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``shingle_sets`` of the texts that ``hashed_words`` gave, and the least of ``ranks`` (one a word) in each shingle."""
     counts = np.diff(firsts)
     made = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     owner = np.repeat(np.arange(len(counts)), made)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(made) - made, made) + firsts[owner]
     shingle = np.zeros(len(owner), dtype=np.uint64)
+    least = ranks[place] if len(words) else np.zeros(0, ranks.dtype)
     short = counts[owner] < width
     for k in range(width):
         here = ~short | (k < counts[owner])
         at = np.minimum(place + k, max(len(words) - 1, 0))
         shingle = np.where(here, mix(shingle * _BASE + (words[at] if len(words) else np.uint64(0)) + np.uint64(k + 1)), shingle)
+        least = np.where(here, np.minimum(least, ranks[at]), least)
     order = np.lexsort((shingle, owner))
-    shingle, owner = shingle[order], owner[order]
+    shingle, owner, least = shingle[order], owner[order], least[order]
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])
     shingle, owner = shingle[new], owner[new]
-    return shingle, np.searchsorted(owner, np.arange(len(counts) + 1))
+    return shingle, np.searchsorted(owner, np.arange(len(counts) + 1)), least[new]
