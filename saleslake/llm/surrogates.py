@@ -1,7 +1,7 @@
 """Replace personal data by surrogates that keep a text readable.
 
-Detected are e-mail addresses, phone numbers, card numbers, IPv4 addresses,
-access tokens and names of persons whom a text names with a form of address at
+Detected are e-mail addresses, phone numbers, card numbers, American social
+security numbers, IP addresses, access keys and tokens, and names of persons whom a text names with a form of address at
 least once; all their names are then replaced in the whole text, also where they
 stand alone, behind initials or in capitals.  Each entity gets one
 replacement in the whole corpus (coreference), made from a secret key: the
@@ -30,6 +30,8 @@ from saleslake.llm.staging import stage
 
 MALE = "Mr|Herr|Señor|Monsieur|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
+#: Forms of address that leave the gender open.
+NEUTRAL = "Dr|Prof|Doctor|Professor|Доктор|Профессор"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 AMERICAN = (
     r"(?<![\p{N}+])(?:\+?1[ .-]?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])|\((?!0)\d{3}\)[ .-]?|(?!0)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
@@ -49,9 +51,18 @@ PHONE = f"(?:{AMERICAN}|{INTERNATIONAL}|{NATIONAL})"
 #: What a number keeps: the country's code and the 0 before an area code.
 PREFIX = r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:\D*\(0\))?|\(?0)"
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-CARD = r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])"
+#: An address in use on the internet or on one link, with or without a run of zeros left out.
+ADDRESS6 = (
+    r"(?<![\p{L}\p{N}:])(?i:[23][0-9a-f]{3}|fe80)"
+    r"(?:(?::[0-9A-Fa-f]{1,4}){7}|(?::[0-9A-Fa-f]{1,4}){0,5}:(?:(?::[0-9A-Fa-f]{1,4}){1,6}|:))(?![\p{L}\p{N}]|:[0-9A-Fa-f])"
+)
+CARD = r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])"
+SOCIAL_SECURITY = r"(?<![\p{L}\p{N}+-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\p{N}]|-\d)"
+#: What a key keeps, as it tells the service.
+KEY_START = "(?:AKIA|ASIA|xox[abprs]-)"
+KEY = rf"(?<![\p{{L}}\p{{N}}])(?={KEY_START})(?:[A-Z]{{4}}[0-9A-Z]{{16}}|xox[a-z]-(?=[A-Za-z-]*\d)[0-9A-Za-z-]{{10,120}})(?![\p{{L}}\p{{N}}])"
 TOKEN = r"(?<![\p{L}\p{N}])(?=[0-9A-Za-z]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|[A-Za-z]{2,4}[-_]?[0-9A-Za-z]{32,120})(?![\p{L}\p{N}])"
-TITLE = rf"(?:{MALE}|{FEMALE})\.? "
+TITLE = rf"(?:(?:{MALE}|{FEMALE}|{NEUTRAL})\.? ){{1,3}}+"
 #: O'Brien, Müller-Schmidt; not the end of "Smith's".
 NAME = r"\p{Lu}['’]?[\p{L}\p{M}]++(?:(?:[-‐‑]|['’](?=\p{Lu}\p{L}))[\p{L}\p{M}]++)*+"
 INITIALS = r"(?:\p{Lu}\.[ -]?)"
@@ -65,10 +76,10 @@ _NAMED = rf"(?:{PARTICLE} ){{0,2}}{NAME}"
 _NEXT = rf"(?!{OPENING}(?!\p{{L}})){_NAMED}"
 PERSON = rf"(?<!\p{{L}}){TITLE}(?:(?:{INITIALS}|\p{{Lu}} ){{1,4}}{_NEXT}|{_NAMED})(?: (?:{INITIALS}|\p{{Lu}} ){{0,4}}{_NEXT}){{0,3}}"
 #: A name without a form of address is noted as "surname:Smith", with the kind of its first word.
-BARE = "(surname|given name, (?:fe)?male):"
-ENTITY = f"{EMAIL}|{ADDRESS}|{CARD}|{PHONE}|{TOKEN}|{PERSON}"
+BARE = "(surname|given name, (?:male|female|any)):"
+ENTITY = f"{EMAIL}|{ADDRESS}|{ADDRESS6}|{SOCIAL_SECURITY}|{CARD}|{PHONE}|{KEY}|{TOKEN}|{PERSON}"
 #: Every text with an entity matches this; it is much cheaper to test.
-HINT = rf"[@\d]|(?:{MALE}|{FEMALE})[. ]"
+HINT = rf"[@\d]|A[KS]IA|(?:{MALE}|{FEMALE}|{NEUTRAL})[. ]"
 
 CONSONANTS, VOWELS = "bdfgklmnprstvzjh", "aeiouaeiouaeioua"
 LATIN, CYRILLIC = "bdfgklmnprstvzjhaeiou", "бдфгклмнпрствзжхаеиоу"
@@ -88,7 +99,10 @@ def _parts(mention: Column) -> Column:
 
     def person(title: Column, words: Column, names: Column) -> Column:
         noted = F.regexp_extract(title, f"^{BARE}", 1)
-        given = F.when(title.rlike(f"^(?:{MALE})[. ]"), "given name, male").otherwise("given name, female")
+        given = (
+            F.when(title.rlike(rf"(?<!\p{{L}})(?:{MALE})[. ]"), "given name, male")
+            .when(title.rlike(rf"(?<!\p{{L}})(?:{FEMALE})[. ]"), "given name, female").otherwise("given name, any")
+        )
         first = F.when(noted != "", noted).when(F.size(names) > 1, given).otherwise("surname")
 
         def pieces(word: Column) -> Column:
@@ -111,6 +125,8 @@ def _parts(mention: Column) -> Column:
     kind = (
         F.when(mention.contains("@"), "email")
         .when(mention.rlike(_whole(ADDRESS)), "address")
+        .when(mention.rlike(_whole(ADDRESS6)), "address, version 6")
+        .when(mention.rlike(_whole(SOCIAL_SECURITY)), "social security")
         .when(mention.rlike(_whole(CARD)), "card")
         .when(mention.rlike(_whole(PHONE)), "phone")
         .otherwise("token")
@@ -223,6 +239,16 @@ def _refill(layout: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.char_length(layout)), at), "")
 
 
+def _hexadecimal(address: Column, digest: Column) -> Column:
+    """``address`` with all groups but the first taken from ``digest``, in its layout."""
+
+    def at(i: Column) -> Column:
+        own = F.substring(address, i, F.lit(1))
+        return F.when((own == ":") | (i <= 4), own).otherwise(F.substring(digest, i, F.lit(1)))
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.char_length(address)), at), "")
+
+
 def _syllables(digest: Column, n: int) -> Column:
     letters = [F.translate(F.substring(digest, 2 * i + 1, 1), HEX, CONSONANTS) for i in range(n)]
     vowels = [F.translate(F.substring(digest, 2 * i + 2, 1), HEX, VOWELS) for i in range(n)]
@@ -252,21 +278,24 @@ def _surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
         ),
     )
     name = F.concat(
-        _syllables(digest, 4), F.when(kind == "given name, male", "n").when(kind == "given name, female", "").otherwise("rt")
+        _syllables(digest, 4), F.when(kind == "given name, male", "n").when(kind.startswith("given name"), "").otherwise("rt")
     )
-    feminine = F.when(kind == "given name, female", F.concat(F.substring(name, 1, 7), F.lit("a"))).otherwise(name)
-    scripted = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(feminine, LATIN, CYRILLIC)).otherwise(feminine)
+    ending = F.when(kind == "given name, female", "a").when(kind == "given name, any", "i")
+    gendered = F.coalesce(F.concat(F.substring(name, 1, 7), ending), name)
+    scripted = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(gendered, LATIN, CYRILLIC)).otherwise(gendered)
     # John and J. keep a common first letter.
     initial = F.translate(F.substring(value, 1, 1), *_other_letters(key))
     scripted = F.when(kind.startswith("given name"), F.concat(initial, F.substring(scripted, 2, 20))).otherwise(scripted)
-    token = F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.char_length(value))
+    start = F.regexp_extract(value, f"(?i)^{KEY_START}", 0)
+    token = F.concat(start, F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.char_length(value) - F.char_length(start)))
     email = F.concat(
         _syllables(digest, 5), F.lit("."), F.translate(F.substring(digest, 30, 2), "abcdef", "012345"),
         F.lit("@mail"), F.translate(F.substring(digest, 40, 1), "abcdef", "012345"), F.lit(".example.org"),
     )
     return (
         F.when(kind == "email", email).when(kind == "phone", _refill(value, phone))
-        .when(kind == "card", _refill(value, _digits(digits, salt))).when(kind == "address", address)
+        .when(kind.isin("card", "social security"), _refill(value, _digits(digits, salt))).when(kind == "address", address)
+        .when(kind == "address, version 6", _hexadecimal(value, digest))
         .when(kind == "token", token).otherwise(scripted)
     )
 
@@ -321,7 +350,7 @@ def _replaced(documents: DataFrame, key: str) -> DataFrame:
         F.when(F.col("kind") == "initial", F.translate(raw, *_other_letters(key)))
         .when(new.isNull(), raw)
         .when((F.upper(raw) == raw) & (F.lower(raw) != raw), F.upper(new))
-        .when(F.col("kind").isin("email", "token"), new)
+        .when(F.col("kind").isin("email", "token", "address, version 6"), new)
         .otherwise(F.initcap(new))
     )
     written = parts.join(drawn, ["kind", "value"], "left").groupBy("mention").agg(
