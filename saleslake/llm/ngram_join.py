@@ -323,9 +323,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         possible = stage(_possible(pairs, sketches, percent), "possible-pairs")
         sets = _compared(texts, possible, width, "shingles", "array<long>", _lists)
         links = stage(_verified(possible, sets, percent), "links")
-        merged = _merged(labels, links)
-        discard(labelled, pairs, sketches, possible, sets, links, labels)
-        labels = merged
+        if links.limit(1).count():
+            merged = _merged(labels, links)
+            discard(labels)
+            labels = merged
+        discard(labelled, pairs, sketches, possible, sets, links)
         if largest <= high:
             break
         low, high = high, high * PARTNER_GROWTH or FIRST_PARTNERS
