@@ -31,6 +31,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleslake.sources import storage
@@ -56,6 +57,9 @@ LONGEST_SWITCH = 600
 
 PARTITIONS_PER_STATEMENT = 100
 
+# Option of tables whose files may also lie in folders below the table's own.
+SUBFOLDERS = "recursiveFileLookup"
+
 
 class LocationNotEmpty(RuntimeError):
     """A table would be created over files that no registered table owns."""
@@ -130,12 +134,21 @@ class Lake:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
         return {r.col_name: r.data_type for r in rows}
 
-    def _provider(self, table: str) -> str | None:
-        return self._description(table).get("Provider")
+    def provider(self, table: str) -> str:
+        """The file format of ``table``."""
+        return self._description(table).get("Provider") or PARQUET
 
     def table_location(self, table: str) -> str | None:
         return self._description(table).get("Location")
 
+    def reads_subfolders(self, table: str) -> bool:
+        return f"{SUBFOLDERS}=true" in self._description(table).get("Storage Properties", "")
+
+    def read_subfolders(self, table: str) -> None:
+        """Let ``table``, which has no partitions, also hold the files in folders below its own."""
+        if not self.reads_subfolders(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET SERDEPROPERTIES ('{SUBFOLDERS}' = 'true')")
+
     @contextmanager
     def staged(self, df: DataFrame) -> Iterator[DataFrame]:
         """``df`` computed once, as files under the lake root, for several writes; removed afterwards."""
@@ -236,6 +249,16 @@ class Lake:
             else:
                 self.spark.sql(f"ALTER TABLE {self.qualified(entry)} RENAME TO {self.qualified(table)}")
 
+    def in_columns_of(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` with exactly the columns of ``table``, null where it lacks one."""
+        given = {f.name for f in df.schema.fields}
+        return df.select(
+            *[
+                F.col(f.name) if f.name in given else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.read(table).schema.fields
+            ]
+        )
+
     def append(self, df: DataFrame, table: str) -> DataFrame:
         """Append ``df`` to ``table`` by column name, widening the table's schema.
 
@@ -243,32 +266,27 @@ class Lake:
         earlier files read them as null; table columns the batch lacks are
         filled with null.  The table's existing files are kept.
         """
-        from pyspark.sql import functions as F
-
         current = self.read(table)
         have = {f.name for f in current.schema.fields}
         added = [f for f in df.schema.fields if f.name not in have]
         if added:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            if self._provider(table) == AVRO:
-                # Avro tables cannot be altered in place; register the same
-                # files again under the widened schema (the files stay).
+            if self.provider(table) == AVRO:
+                # Avro tables cannot be altered in place; the same files are
+                # registered under the widened schema, which then replaces the entry.
                 widened = [*current.schema.fields, *added]
                 ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in widened)
-                location = self.table_location(table)
-                self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-                self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({ddl}) USING {AVRO} LOCATION '{location}'")
+                staging = f"{STAGING}{table}_{uuid.uuid4().hex[:8]}"
+                self.spark.sql(
+                    f"CREATE TABLE {self.qualified(staging)} ({ddl}) USING {AVRO} LOCATION '{self.table_location(table)}'"
+                )
+                if self.reads_subfolders(table):
+                    self.read_subfolders(staging)
+                self._swap(staging, table)
             else:
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({cols})")
-            current = self.read(table)
-        given = {f.name for f in df.schema.fields}
-        aligned = df.select(
-            *[
-                F.col(f.name) if f.name in given else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in current.schema.fields
-            ]
-        )
-        aligned.write.format(self._provider(table) or PARQUET).mode("append").saveAsTable(self.qualified(table))
+        aligned = self.in_columns_of(df, table)
+        aligned.write.format(self.provider(table)).mode("append").saveAsTable(self.qualified(table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return self.read(table)
 
@@ -355,6 +373,8 @@ class Lake:
         if layout.partition_by:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
             self._add_partitions(table, layout.partition_by, borrowed or {})
+        else:
+            self.read_subfolders(table)
         return self.read(table)
 
 

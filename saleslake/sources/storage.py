@@ -60,6 +60,14 @@ def remove_folder(spark: SparkSession, location: str) -> None:
     fs.delete(path, True)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist yet."""
+    fs, path = _fs_and_path(spark, source)
+    goal = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(goal) or not fs.rename(path, goal):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Fully qualified form of a location (adds the scheme, resolves ``..``)."""
     fs, path = _fs_and_path(spark, location)
@@ -83,6 +91,18 @@ def write_text_atomically(spark: SparkSession, location: str, text: str) -> None
         raise OSError(f"could not commit {location}")
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """Contents of one small text file, or None if there is none."""
+    fs, path = _fs_and_path(spark, location)
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def read_texts(spark: SparkSession, location: str, suffix: str = "") -> dict[str, str]:
     """Contents of the visible files directly in ``location`` ending in ``suffix``, by name."""
     fs, path = _fs_and_path(spark, location)
@@ -93,9 +113,5 @@ def read_texts(spark: SparkSession, location: str, suffix: str = "") -> dict[str
         name = status.getPath().getName()
         if status.isDirectory() or name.startswith(("_", ".")) or not name.endswith(suffix):
             continue
-        stream = fs.open(status.getPath())
-        try:
-            out[name] = str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        finally:
-            stream.close()
+        out[name] = read_text(spark, str(status.getPath()))
     return out

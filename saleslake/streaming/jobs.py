@@ -2,9 +2,9 @@
 
 Every job reads files with a declared schema (no inference), keeps its
 progress in a checkpoint under the lake root, and commits each micro-batch
-exactly once: file sinks through their commit log, table writes through the
+exactly once: file sinks through their commit log, whole tables through the
 lake's atomic version swap inside ``foreachBatch`` (a re-run batch rewrites
-the same result).  Jobs run with the ``availableNow`` trigger: they process
+the same result), additions to shared tables through a record of batches.  Jobs run with the ``availableNow`` trigger: they process
 what has arrived, stop, and pick up from the checkpoint on the next start.
 """
 
@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleslake.functions.dates import utc_instant, utc_wall_clock
 from saleslake.plans import compaction
-from saleslake.sources.lake import AVRO, BRONZE, REFINED_LAYOUT, SILVER, Lake, Layout, new_lake
+from saleslake.sources import storage
+from saleslake.sources.lake import BRONZE, RAW_LAYOUT, REFINED_LAYOUT, SILVER, Lake, Layout, new_lake
+from saleslake.streaming import appends
 
 # Declared schemas of the files that arrive.
 SALES_SCHEMA = (
@@ -55,24 +57,24 @@ def _run(query: StreamingQuery) -> None:
 
 
 def ingest_sales_stream(lake: Lake, folder: str, pattern: str = SALES_FILES, files_per_batch: int | None = None) -> DataFrame:
-    """Append arriving sales files to raw_sales (Avro) exactly once; return the table.
+    """Add arriving sales files to raw_sales (Avro) exactly once; return the table.
 
-    The file sink records committed files in its own log, and readers of the
-    table see only committed files, so a stopped or failed batch never shows
-    up twice.
+    Rows that batch jobs loaded or will append stay in the table, which is made
+    if it does not exist.  A stopped or failed batch is finished on the next
+    start and never shows up twice (see ``appends``).
     """
-    path = lake.location(BRONZE, "sales_stream")
+    if not lake.exists("raw_sales"):
+        lake.write(lake.spark.createDataFrame([], SALES_SCHEMA), "raw_sales", lake.location(BRONZE, "sales"), RAW_LAYOUT)
+    elif storage.location_exists(lake.spark, f"{lake.table_location('raw_sales')}/_spark_metadata"):
+        # A file sink wrote this table; its log would hide all files that others add.
+        lake.write(lake.read("raw_sales"), "raw_sales", lake.location(BRONZE, "sales"), RAW_LAYOUT)
     stream = read_file_stream(lake.spark, folder, SALES_SCHEMA, pattern, files_per_batch)
     _run(
-        stream.writeStream.format(AVRO)
-        .option("path", path)
+        stream.writeStream.foreachBatch(lambda batch, number: appends.add_batch(lake, batch, "raw_sales", number))
         .option("checkpointLocation", checkpoint_location(lake, "raw_sales"))
         .trigger(availableNow=True)
         .start()
     )
-    if not lake.exists("raw_sales"):
-        lake.spark.sql(f"CREATE TABLE {lake.qualified('raw_sales')} ({SALES_SCHEMA}) USING {AVRO} LOCATION '{path}'")
-    lake.spark.sql(f"REFRESH TABLE {lake.qualified('raw_sales')}")
     return lake.read("raw_sales")
 
 
