@@ -7,8 +7,8 @@ frequency, so every text has a probability above zero.
 
 Training counts all words of the corpus, starts from a small model fitted on at
 most ``START_DOCUMENTS`` documents, and runs Baum-Welch rounds over the whole
-corpus: each task returns its expected counts, whose sum gives the next model.
-Scoring runs the scaled forward recursion over each whole text.
+corpus until one gains less than ``TOLERANCE`` a token: each task returns its
+expected counts, whose sum gives the next model.  Scoring runs the scaled forward recursion over each whole text.
 
 The words of a text that are too rare for the table of counts that every task
 holds are looked up in the full table with a join, so counts are exact.  A null
@@ -37,9 +37,12 @@ SYMBOLS = OWN_SYMBOLS + CLASSES
 PAD = SYMBOLS
 #: Words whose counts every task holds, and the slots of that table (a power of two).
 HELD_WORDS, SLOTS = 600_000, 1 << 21
-START_DOCUMENTS, START_ROUNDS, ROUNDS = 1500, 25, 2
-#: Training runs over stretches of this many tokens; scoring always over whole texts.
-STRETCH = 128
+START_DOCUMENTS, START_ROUNDS = 1500, 25
+#: Training ends with the round that raises the natural log likelihood by less than this a token.
+TOLERANCE = 0.001
+#: Training counts stretches of so many tokens side by side.  Each but a text's first is led by the tokens before it,
+#: which are not counted again but settle its state.  Scoring always runs over whole texts.
+STRETCH, LEAD = 128, 8
 SMOOTHING = 0.1
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -122,30 +125,36 @@ class Model:
     emits: np.ndarray
 
 
-def stretches(symbols: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Texts cut into columns of ``STRETCH`` symbols, the last of each text padded."""
+def stretches(symbols: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts cut into columns of ``LEAD + STRETCH`` symbols, the last of each text padded, and which begin a text.
+
+    A column starts with the last ``LEAD`` symbols of the one before it.
+    """
     sizes = np.diff(firsts)
-    per_text = -(-sizes // STRETCH)
+    per_text = np.maximum(-(-(sizes - LEAD) // STRETCH), 1)
     owner = np.repeat(np.arange(len(sizes)), per_text)
-    begins = firsts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)) * STRETCH
-    at = begins + np.arange(STRETCH)[:, None]
-    return np.where(at < firsts[owner + 1], symbols[np.minimum(at, len(symbols) - 1)], PAD)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    at = firsts[owner] + number * STRETCH + np.arange(LEAD + STRETCH)[:, None]
+    return np.where(at < firsts[owner + 1], symbols[np.minimum(at, len(symbols) - 1)], PAD), number == 0
 
 
-def expected_counts(model: Model, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts (start, moves, emits) of independent sequences, one a column."""
+def expected_counts(model: Model, columns: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Baum-Welch counts (start, moves, emits) and the log likelihood of the columns of ``stretches``."""
     steps, n = columns.shape
     likely = np.vstack([model.emits, np.ones(STATES)])[columns]
     forward, scale = np.empty((steps, n, STATES)), np.empty((steps, n, 1))
-    now = np.broadcast_to(model.start, (n, STATES))
+    usual = np.linalg.matrix_power(model.moves, 1 << 12)[0]
+    now = np.where(begins[:, None], model.start, usual)
     for t in range(steps):
         now = (now if t == 0 else now @ model.moves) * likely[t]
         scale[t] = now.sum(axis=1, keepdims=True)
         now = now / scale[t]
         forward[t] = now
     likely /= scale
+    counted = columns.copy()
+    counted[:LEAD, ~begins] = PAD
+    held = (counted != PAD)[:, :, None]
     back = np.ones((n, STATES))
-    held = (columns != PAD)[:, :, None]
     moves = np.zeros((STATES, STATES))
     for t in range(steps - 1, 0, -1):
         arriving = likely[t] * back
@@ -153,9 +162,9 @@ def expected_counts(model: Model, columns: np.ndarray) -> tuple[np.ndarray, np.n
         forward[t] *= back
         back = arriving @ model.moves.T
     forward[0] *= back
-    flat = columns.ravel()
+    flat = counted.ravel()
     emits = np.stack([np.bincount(flat, forward[:, :, k].ravel(), minlength=SYMBOLS + 1)[:SYMBOLS] for k in range(STATES)], axis=1)
-    return forward[0].sum(axis=0), moves * model.moves, emits
+    return forward[0][begins].sum(axis=0), moves * model.moves, emits, float(np.log(scale[held]).sum())
 
 
 def maximised(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
@@ -165,20 +174,20 @@ def maximised(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
     return Model((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _to_vector(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> np.ndarray:
-    flat = np.concatenate([start, moves.ravel(), emits.ravel()])
+def _to_vector(start: np.ndarray, moves: np.ndarray, emits: np.ndarray, likelihood: float = 0.0) -> np.ndarray:
+    flat = np.concatenate([[likelihood], start, moves.ravel(), emits.ravel()])
     return np.concatenate([flat, np.zeros(-len(flat) % BLOCK)])
 
 
 def _from_vector(v: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    a, b = STATES, STATES + STATES**2
-    return v[:a], v[a:b].reshape(STATES, STATES), v[b : b + SYMBOLS * STATES].reshape(SYMBOLS, STATES)
+    a, b = 1 + STATES, 1 + STATES + STATES**2
+    return v[1:a], v[a:b].reshape(STATES, STATES), v[b : b + SYMBOLS * STATES].reshape(SYMBOLS, STATES)
 
 
 VECTOR = len(_to_vector(np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((SYMBOLS, STATES))))
 
 
-def _first_model(columns: np.ndarray) -> np.ndarray:
+def _first_model(columns: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Counts after a few rounds on a small corpus, from states that each begin with some of its stretches."""
     rng = np.random.default_rng(7)
     lead = rng.integers(0, STATES, columns.shape[1])
@@ -186,7 +195,7 @@ def _first_model(columns: np.ndarray) -> np.ndarray:
     np.add.at(emits, (columns, np.broadcast_to(lead, columns.shape)), 1.0)
     counts = np.ones(STATES), np.eye(STATES) * 1e4, emits[:SYMBOLS]
     for _ in range(START_ROUNDS):
-        counts = expected_counts(maximised(*counts), columns)
+        counts = expected_counts(maximised(*counts), columns, begins)[:3]
     return _to_vector(*counts)
 
 
@@ -194,21 +203,21 @@ def train(documents: DataFrame, words: Vocabulary) -> Model:
     """Fit the model on every row of ``documents`` (doc_id, text)."""
     held = documents.sparkSession.sparkContext.broadcast(words)
 
-    def columns_of(texts: pa.Array) -> np.ndarray:
+    def columns_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found, classes, firsts = tokens(texts)
         return stretches(held.value.symbols_of(found, classes), firsts)
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [columns_of(texts) for batch in batches for _, texts in blocks(batch.column("text"))]
         if parts:
-            yield vector_blocks({"model": _first_model(np.concatenate(parts, axis=1))})
+            yield vector_blocks({"model": _first_model(*(np.concatenate(p, axis=-1) for p in zip(*parts)))})
 
     def improve(model):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(VECTOR)
             for batch in batches:
                 for _, texts in blocks(batch.column("text"), 1 << 20):
-                    total += _to_vector(*expected_counts(model.value, columns_of(texts)))
+                    total += _to_vector(*expected_counts(model.value, *columns_of(texts)))
             yield vector_blocks({"model": total})
 
         return run
@@ -216,9 +225,12 @@ def train(documents: DataFrame, words: Vocabulary) -> Model:
     some = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_DOCUMENTS)
     small = documents.join(some, "doc_id", "left_semi").select("text").repartition(1).mapInArrow(begin, SCHEMA)
     vector = summed_vectors(small, VECTOR).get("model", np.zeros(VECTOR))
-    for _ in range(ROUNDS):
+    before, now = -np.inf, -np.finfo(float).max
+    while now - before >= TOLERANCE:
+        before = now
         model = documents.sparkSession.sparkContext.broadcast(maximised(*_from_vector(vector)))
         vector = summed_vectors(documents.select("text").mapInArrow(improve(model), SCHEMA), VECTOR).get("model", vector)
+        now = vector[0] / max(words.total, 1)
     return maximised(*_from_vector(vector))
 
 

@@ -52,3 +52,36 @@ def test_forward_recursion_sums_over_all_paths():
                 p *= model.moves[a, b] * model.emits[s, b]
             total += p
         assert abs(value - np.log(total)) < 1e-9
+
+
+def _random_model(rng, symbols):
+    k = hidden_markov.STATES
+    moves, emits = rng.random((k, k)), rng.random((symbols, k))
+    start = rng.random(k)
+    return hidden_markov.Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+
+
+def test_training_counts_equal_a_sum_over_all_paths():
+    model = _random_model(np.random.default_rng(2), hidden_markov.SYMBOLS)
+    text, k = np.array([5, 0, 7, 5]), hidden_markov.STATES
+    start, moves, emits, total = np.zeros(k), np.zeros((k, k)), np.zeros((hidden_markov.SYMBOLS, k)), 0.0
+    for path in itertools.product(range(k), repeat=len(text)):
+        p = model.start[path[0]] * np.prod(model.emits[text, path]) * np.prod(model.moves[path[:-1], path[1:]])
+        total += p
+        start[path[0]] += p
+        np.add.at(moves, (path[:-1], path[1:]), p)
+        np.add.at(emits, (text, path), p)
+    found = hidden_markov.expected_counts(model, *hidden_markov.stretches(text, np.array([0, len(text)])))
+    for got, expected in zip(found, (start / total, moves / total, emits / total, np.log(total))):
+        np.testing.assert_allclose(got, expected, atol=1e-9)
+
+
+def test_long_texts_are_counted_whole_and_begin_once():
+    rng = np.random.default_rng(3)
+    model, sizes = _random_model(rng, hidden_markov.SYMBOLS), [1, 8, 127, 136, 137, 264, 265, 3000]
+    firsts = np.concatenate([[0], np.cumsum(sizes)])
+    symbols = rng.integers(0, 50, firsts[-1])
+    start, moves, emits, likelihood = hidden_markov.expected_counts(model, *hidden_markov.stretches(symbols, firsts))
+    assert abs(start.sum() - len(sizes)) < 1e-6 and abs(moves.sum() - (len(symbols) - len(sizes))) < 1e-6
+    np.testing.assert_allclose(emits.sum(axis=1)[:50], np.bincount(symbols, minlength=50))
+    assert abs(likelihood / hidden_markov.log_likelihoods(model, symbols, firsts).sum() - 1) < 1e-3
