@@ -98,8 +98,24 @@ def count_words(documents: DataFrame) -> DataFrame:
     return stage(found.groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n")), "word-counts")
 
 
+def frequent_words(counts: DataFrame) -> pa.Table:
+    """The most frequent words first, at most ``HELD_WORDS``.
+
+    How many words are about equally frequent tells from which count on all fit,
+    so no task has to order them.
+    """
+    level = F.floor(64 * F.log2("n"))
+    least, held = 1 << 20, 0
+    for found, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        held += words
+        if held > HELD_WORDS:
+            break
+        least = found
+    return counts.where(level >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    top = frequent_words(counts)
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.int64)
     classes = top["class"].to_numpy().astype(np.int64)
     slots = (words & np.uint64(SLOTS - 1)).astype(np.int64)

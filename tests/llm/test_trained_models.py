@@ -1,9 +1,12 @@
 """Models against held-out rows and brute-force probabilities; all texts are made up."""
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from saleslake.llm import hidden_markov, language_id, quality_classifier
@@ -85,3 +88,23 @@ def test_long_texts_are_counted_whole_and_begin_once():
     assert abs(start.sum() - len(sizes)) < 1e-6 and abs(moves.sum() - (len(symbols) - len(sizes))) < 1e-6
     np.testing.assert_allclose(emits.sum(axis=1)[:50], np.bincount(symbols, minlength=50))
     assert abs(likelihood / hidden_markov.log_likelihoods(model, symbols, firsts).sum() - 1) < 1e-3
+
+
+@pytest.mark.parametrize("held_words", [3, 600_000])
+def test_word_frequencies_are_exact_however_few_are_held(spark, monkeypatch, held_words):
+    monkeypatch.setattr(hidden_markov, "HELD_WORDS", held_words)
+    texts = ["The cat and the dog", "the end", None, "", "a dog\ta cat \u00c9t\u00e9", "the end"]
+    unseen = "the dog was new"
+    documents = spark.createDataFrame(list(enumerate([*texts, unseen])), "doc_id long, text string").withColumn("held_out", F.col("doc_id") == 6)
+    training = documents.where("not held_out")
+    counts = hidden_markov.count_words(training)
+    words = hidden_markov.vocabulary(counts)
+    scored = hidden_markov.score(documents, counts, words, hidden_markov.train(training, words)).collect()
+    split = [[*("".join(c.lower() if c.isascii() else c for c in t or "").split()), None] for t in [*texts, unseen]]
+    seen = Counter(w for t in split[:-1] for w in t)
+    total = sum(seen.values())
+    for r in scored:
+        tokens = split[r["doc_id"]]
+        expected = sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in tokens)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in seen for w in tokens), total)
+        assert r["base_score"] == pytest.approx(expected) and r["score"] < 0
