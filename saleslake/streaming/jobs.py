@@ -38,11 +38,11 @@ CHANGE_FILES = "sales_changes*.parquet"
 def read_file_stream(
     spark: SparkSession, folder: str, schema: str, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files named like ``pattern`` arriving in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files arriving in ``folder``, as a stream: those named like ``pattern`` and all in sub-folders so named."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def checkpoint_location(lake: Lake, name: str) -> str:

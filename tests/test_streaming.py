@@ -49,6 +49,15 @@ def test_hourly_sales_matches_sql(spark, odd):
     assert_matches_sql(jobs.streaming_hourly_sales(spark, odd), odd, jobs.STREAMING_HOURLY_SALES_SQL)
 
 
+def test_streams_read_tables_of_several_files(spark, odd, tmp_path):
+    src = SourceTables(spark, odd)
+    src.sales.repartition(3).write.parquet(str(tmp_path / "ticket_sales.parquet"))
+    src.sales_changes.repartition(2).write.parquet(str(tmp_path / "sales_changes.parquet"))
+    assert_matches_sql(jobs.streaming_hourly_sales(spark, str(tmp_path)), odd, jobs.STREAMING_HOURLY_SALES_SQL)
+    assert_matches_sql(jobs.sales_stream_ingest(spark, str(tmp_path)), odd, jobs.SALES_STREAM_INGEST_SQL)
+    assert_matches_sql(jobs.stream_change_dedup(spark, str(tmp_path)), odd, jobs.STREAM_CHANGE_DEDUP_SQL)
+
+
 def test_change_dedup_matches_sql(spark, odd):
     assert_matches_sql(jobs.stream_change_dedup(spark, odd), odd, jobs.STREAM_CHANGE_DEDUP_SQL)
 
