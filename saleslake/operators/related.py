@@ -1,43 +1,24 @@
-"""Events whose buyers overlap most: a top-k similarity join with upper bounds.
+"""Events whose buyers overlap most.
 
-Listing every two events that share a buyer grows with the square of what the
-busiest buyers bought.  Two bounds avoid that:
+Every two events of one buyer are a pair, and a pair's number is how many buyers
+both events share.  Most pairs share one or two, so no bound on the similarity
+rules out many of them: they are all counted.  What matters is to move them only
+once.  Each event of a buyer takes the buyer's whole list of events along, the
+lists are dealt out by event, and there they are opened, counted and ranked.
 
-* Buyers of few events give cheap pairs, whose similarity counts only those
-  buyers and so is a lower bound.  An event's tenth best of them is a similarity
-  that its ten most similar events all reach.
-* Two events that similar share more buyers than either has among its busiest
-  ones.  So a partner shows up among an event's less busy buyers, and only
-  those look for partners.  Partners of too different a size drop out as well.
-
-For the pairs that are left, the shared buyers are counted in full.
+The work grows with the squares of the numbers of events that buyers went to.
+The number of partitions follows it, so that memory per task does not grow.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.operators.layout import settle
 
-#: Buyers of at most so many events give the pairs of the lower bound.
-FEW_EVENTS = 16
-
-
-def _similarity(shared: str, x: str, y: str) -> Column:
-    return F.col(shared) / (F.col(x) + F.col(y) - F.col(shared))
-
-
-def _best(pairs: DataFrame, most: int) -> DataFrame:
-    """The ``most`` most similar others of each event, numbered; ties go to the smaller id."""
-    order = Window.partitionBy("eventid").orderBy(F.col("similarity").desc(), "related_eventid")
-    return pairs.withColumn("event_rank", F.row_number().over(order)).where(F.col("event_rank") <= most)
-
-
-def _pairs(seeking: DataFrame, bought: DataFrame) -> DataFrame:
-    """(eventid, related_eventid, size, related_size) once per buyer of both."""
-    others = bought.select("buyerid", F.col("eventid").alias("related_eventid"), F.col("size").alias("related_size"))
-    return seeking.join(others, "buyerid").where("eventid <> related_eventid")
+#: Pairs of events that one task counts on average.
+PAIRS_PER_TASK = 2_000_000
 
 
 def related_events(sales: DataFrame, most: int = 10) -> DataFrame:
@@ -46,43 +27,26 @@ def related_events(sales: DataFrame, most: int = 10) -> DataFrame:
     The similarity is the number of buyers of both by the number of buyers of
     either.  Repeated sales add nothing; an event that shares no buyer has no row.
     """
-    pairs_once = sales.select("eventid", "buyerid").distinct()
-    busy = pairs_once.groupBy("buyerid").agg(F.count(F.lit(1)).alias("events"))
-    sizes = pairs_once.groupBy("eventid").agg(F.count(F.lit(1)).alias("size"))
-    bought = settle(pairs_once.join(settle(busy), "buyerid").join(settle(sizes), "eventid").select("eventid", "buyerid", "events", "size"))
-
-    few = bought.where(F.col("events") <= FEW_EVENTS)
-    partial = _pairs(few, few).groupBy("eventid", "related_eventid", "size", "related_size").agg(F.count(F.lit(1)).alias("shared"))
-    reached = _best(partial.withColumn("similarity", _similarity("shared", "size", "related_size")), most)
-    reached = reached.where(F.col("event_rank") == most).select("eventid", F.col("similarity").alias("reached"))
-
-    # Less busy buyers first, an event's partners share one of the first size - needed + 1.
-    needed = F.ceil(F.coalesce("reached", F.lit(0.0)) * F.col("size") - 1e-9)
-    counted = bought.groupBy("eventid", "size", "events").agg(F.count(F.lit(1)).alias("buyers"))
-    before = Window.partitionBy("eventid").orderBy("events").rowsBetween(Window.unboundedPreceding, -1)
-    seeking = (
-        counted.withColumn("before", F.coalesce(F.sum("buyers").over(before), F.lit(0)))
-        .join(reached, "eventid", "left")
-        .where(F.col("before") < F.col("size") - needed + 1)
-        .groupBy("eventid").agg(F.max("events").alias("busiest"), F.first(F.coalesce("reached", F.lit(0.0))).alias("reached"))
+    bought = settle(sales.select("eventid", "buyerid").distinct())
+    sizes = settle(bought.groupBy("eventid").agg(F.count(F.lit(1)).alias("size")))
+    lists = settle(
+        bought.join(sizes, "eventid")
+        .groupBy("buyerid").agg(F.sort_array(F.collect_list(F.struct("eventid", "size"))).alias("events"))
+        .where(F.size("events") > 1)
+        .select("events")
     )
-    candidates = (
-        _pairs(bought.join(settle(seeking), "eventid").where("events <= busiest"), bought)
-        .where(F.least("size", "related_size") >= F.col("reached") * F.greatest("size", "related_size") - 1e-9)
+    pairs = lists.agg(F.sum(F.size("events").cast("double") * F.size("events"))).first()[0] or 0
+    by_event = (
+        lists.select(F.explode("events").alias("own"), F.col("events.eventid").alias("related_eventid"), F.col("events.size").alias("related_size"))
+        .select("own.eventid", "own.size", "related_eventid", "related_size")
+        .repartition(int(pairs / PAIRS_PER_TASK) + 1, "eventid")
     )
-    # Counting goes through the buyers of the smaller event.
-    swap = (F.col("size") > F.col("related_size")) | ((F.col("size") == F.col("related_size")) & (F.col("eventid") > F.col("related_eventid")))
-    both = F.struct("eventid", "size"), F.struct(F.col("related_eventid").alias("eventid"), F.col("related_size").alias("size"))
-    smaller = candidates.select(F.when(swap, both[1]).otherwise(both[0]).alias("a"), F.when(swap, both[0]).otherwise(both[1]).alias("b")).distinct()
-    buyers = bought.select("eventid", "buyerid")
     shared = (
-        settle(smaller.selectExpr("a.eventid as x", "a.size as x_size", "b.eventid as y", "b.size as y_size"))
-        .join(buyers.withColumnRenamed("eventid", "x"), "x")
-        .join(buyers.withColumnRenamed("eventid", "y"), ["y", "buyerid"], "left_semi")
-        .groupBy("x", "y", "x_size", "y_size").agg(F.count(F.lit(1)).alias("shared_buyers"))
-        .withColumn("similarity", _similarity("shared_buyers", "x_size", "y_size"))
+        by_event.select("eventid", "size", F.inline(F.arrays_zip("related_eventid", "related_size")))
+        .where("eventid <> related_eventid")
+        .groupBy("eventid", "size", "related_eventid", "related_size").agg(F.count(F.lit(1)).alias("shared_buyers"))
+        .withColumn("similarity", F.col("shared_buyers") / (F.col("size") + F.col("related_size") - F.col("shared_buyers")))
     )
-    each_way = F.explode(F.array(F.struct(F.col("x").alias("e"), F.col("y").alias("r")), F.struct(F.col("y").alias("e"), F.col("x").alias("r"))))
-    pairs = shared.select(each_way.alias("p"), "shared_buyers", "similarity")
-    ranked = _best(pairs.selectExpr("p.e as eventid", "p.r as related_eventid", "shared_buyers", "similarity"), most)
-    return ranked.select("eventid", F.col("event_rank").cast("int").alias("event_rank"), "related_eventid", "shared_buyers", "similarity")
+    order = Window.partitionBy("eventid").orderBy(F.col("similarity").desc(), "related_eventid")
+    ranked = shared.withColumn("event_rank", F.row_number().over(order)).where(F.col("event_rank") <= most)
+    return ranked.select("eventid", "event_rank", "related_eventid", "shared_buyers", "similarity")

@@ -23,3 +23,8 @@ def test_bounds_lose_no_event(spark):
         expected += [(e, k + 1, f, shared, -s) for k, (s, f, shared) in enumerate(others[:10])]
     df = spark.createDataFrame([*rows, *list(rows)[:50]], "eventid long, buyerid long")
     assert sorted_rows(related.related_events(df)) == sorted(expected)
+
+
+def test_many_small_tasks_give_the_same_events(spark, odd, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS_PER_TASK", 500)
+    assert_matches_sql(analytics.related_events(spark, odd), odd, analytics.RELATED_EVENTS_SQL)
