@@ -50,3 +50,12 @@ def test_enriched_sales_with_forced_skew_splitting(spark, odd):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_sales_are_not_shuffled_by_listing(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lake.enriched_sales(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(sellerid" in plan and "hashpartitioning(listid" not in plan
