@@ -123,6 +123,21 @@ def test_influence_rank_matches_power_iteration(spark, sf0001):
         assert abs(got[u] - rank[i]) < 1e-9
 
 
+def test_influence_rank_in_blocks(spark):
+    # Made-up trades: many buy from one hub, some of them twice; the hub buys from users who never bought.
+    pairs = [(u, 1) for u in range(2, 30)] + [(2, 1), (1, 60), (1, 61), (1, 61), (3, 60)]
+    sales = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "salesid bigint, buyerid bigint, sellerid bigint")
+    nodes = sorted({u for pair in pairs for u in pair})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for buyer, seller in pairs:
+        weights[nodes.index(seller), nodes.index(buyer)] += 1
+    weights[:, weights.sum(axis=0) == 0] = 1
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.2 * weights / weights.sum(axis=0), np.full(len(nodes), 0.8 / len(nodes)))
+    got = {r.userid: r.rank for r in graph.influence_rank(sales, damping=0.2, parts=2).collect()}
+    assert sorted(got) == nodes
+    assert np.allclose([got[u] for u in nodes], exact, rtol=0, atol=1e-9)
+
+
 def test_ticket_price_is_the_nearest_double(spark, odd):
     # One made-up sale: 10.00 for 3 tickets.
     sales = spark.createDataFrame([(1, 1, 3)], "salesid long, eventid long, qtysold int").selectExpr("*", "cast(10 as decimal(8,2)) as pricepaid")
