@@ -146,3 +146,15 @@ def test_unnamed_rerun_reads_the_sources_again_and_audit_ignores_views(spark, sf
     second = {tuple(r) for r in lake.run_lake(lk, SourceTables(spark, sf001)).collect()}
     assert sum(r[-1] for r in second) > sum(r[-1] for r in first)
     assert "not_in_the_lake" not in {r["table_name"] for r in lake.layer_audit(lk).collect()}
+
+
+def test_consistency_check_moves_hashes_and_sees_every_difference(spark):
+    from saleslake.operators.reports import consistency_check
+
+    # Made-up rows: a null in either column, a row held twice on one side, one that the other side lacks.
+    left = spark.createDataFrame([("x", None), ("x", "y"), ("x", "y"), ("z", "z")], "a string, eventname string")
+    right = spark.createDataFrame([(None, "x"), ("x", "y"), ("z", "z")], "a string, eventname string")
+    checked = consistency_check(left, right, ("a", "eventname"))
+    assert [tuple(r) for r in checked.collect()] == [(4, 3, 3)]
+    moved = [line for line in checked._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert moved and not any("eventname" in line for line in moved)
