@@ -39,3 +39,12 @@ def test_newest_first_with_a_stop_and_nothing_waiting(spark, sf0001, monkeypatch
     compaction.add_changes(lake, log)
     compaction.fold_in(lake, log, buckets=8)
     assert (lake.partition_folders(compaction.SALES_TABLE), lake.table_location(compaction.PENDING_TABLE)) == before
+
+
+def test_stored_sales_are_matched_by_sale_without_a_shuffle(spark, sf0001, capsys):
+    lake = new_lake(spark)
+    compaction.start_sales(lake, SourceTables(spark, sf0001).sales, buckets=8)
+    compaction.fold_in(lake, SourceTables(spark, sf0001).sales_changes, buckets=8)
+    compaction.stored_sales(lake).groupBy("salesid").count().explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Exchange" not in plan
