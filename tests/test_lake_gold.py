@@ -59,3 +59,12 @@ def test_sales_are_not_shuffled_by_listing(spark, odd):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(sellerid" in plan and "hashpartitioning(listid" not in plan
+
+
+def test_sales_are_not_shuffled_by_event_while_events_are_few(spark, odd):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lake.enriched_sales(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(sellerid" in plan and "hashpartitioning(eventid" not in plan
