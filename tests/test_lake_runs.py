@@ -1,7 +1,7 @@
 import pytest
 
 from saleslake.plans import lake
-from saleslake.sources.lake import REPLACED, new_lake, open_lake
+from saleslake.sources.lake import REPLACED, Lake, new_lake, open_lake
 from saleslake.sources.tables import SourceTables
 from tests.oracle import assert_matches_sql, rows_of, sorted_rows
 
@@ -158,3 +158,17 @@ def test_consistency_check_moves_hashes_and_sees_every_difference(spark):
     assert [tuple(r) for r in checked.collect()] == [(4, 3, 3)]
     moved = [line for line in checked._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
     assert moved and not any("eventname" in line for line in moved)
+
+
+def test_both_gold_tables_are_written_from_rows_laid_out_once(spark, sf0001, monkeypatch):
+    plans = {}
+    write = Lake.write
+
+    def noted(self, df, table, *args, **kwargs):
+        plans[table] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, df, table, *args, **kwargs)
+
+    monkeypatch.setattr(Lake, "write", noted)
+    lake.run_lake(new_lake(spark), SourceTables(spark, sf0001))
+    for table in (lake.GOLD_BY_CATEGORY, lake.GOLD_BY_DATE):
+        assert "Rebalance" not in plans[table] and "Join" not in plans[table]
