@@ -22,27 +22,26 @@ def reference_orphans(tables: dict[str, DataFrame], references: tuple[tuple[str,
 
     ``references`` are (child table, child column, parent table, parent
     column).  Every table is scanned once however many references it takes
-    part in: its reference columns are unpivoted into (child table, child
-    column, key) rows and counted per key with map-side partial aggregation;
-    parent keys are tagged with the references they serve and de-duplicated.
-    One join and one aggregate then resolve all references together.
+    part in: its reference columns are unpivoted into (reference number, key)
+    rows and counted per key with map-side partial aggregation; parent keys are
+    tagged with the references they serve and de-duplicated.  One join and one
+    aggregate then resolve all references together.  Names are added last, so
+    that a task holds two numbers per key.
     """
-    def tagged(rows: list[tuple[str, str, str]], table: DataFrame) -> DataFrame:
-        entries = F.array(
-            *[
-                F.struct(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"), F.col(col).cast("bigint").alias("key"))
-                for child, ccol, col in rows
-            ]
-        )
+    numbered = list(enumerate(references))
+
+    def tagged(columns: list[tuple[int, str]], table: DataFrame) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(r).alias("reference"), F.col(c).cast("bigint").alias("key")) for r, c in columns])
         return table.select(F.explode(entries).alias("r")).select("r.*")
 
-    children, parents = [], []
-    for name in dict.fromkeys(r[0] for r in references):
-        rows = [(c, cc, cc) for c, cc, _p, _pc in references if c == name]
-        children.append(tagged(rows, tables[name]))
-    for name in dict.fromkeys(r[2] for r in references):
-        rows = [(c, cc, pc) for c, cc, p, pc in references if p == name]
-        parents.append(tagged(rows, tables[name]))
+    children = [
+        tagged([(r, column) for r, (child, column, _p, _pc) in numbered if child == name], tables[name])
+        for name in dict.fromkeys(r[0] for r in references)
+    ]
+    parents = [
+        tagged([(r, column) for r, (_c, _cc, parent, column) in numbered if parent == name], tables[name])
+        for name in dict.fromkeys(r[2] for r in references)
+    ]
 
     def union(frames: list[DataFrame]) -> DataFrame:
         out = frames[0]
@@ -50,19 +49,21 @@ def reference_orphans(tables: dict[str, DataFrame], references: tuple[tuple[str,
             out = out.unionByName(f)
         return out
 
-    keys = ["child_table", "child_column", "key"]
+    keys = ["reference", "key"]
     per_key = union(children).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     found = union(parents).where(F.col("key").isNotNull()).distinct().withColumn("_found", F.lit(True))
     resolved = per_key.join(found, keys, "left")
     orphan = F.col("key").isNotNull() & F.col("_found").isNull()
-    counts = resolved.groupBy("child_table", "child_column").agg(
+    counts = resolved.groupBy("reference").agg(
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.count(F.when(orphan, F.lit(1))).cast("bigint").alias("orphan_keys"),
         F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
     )
     # An empty child table has no counts, but its references are reported too.
-    listed = counts.sparkSession.createDataFrame([r[:3] for r in references], "child_table string, child_column string, parent_table string")
-    return listed.join(counts, ["child_table", "child_column"], "left").select(
+    listed = counts.sparkSession.createDataFrame(
+        [(r, *names[:3]) for r, names in numbered], "reference int, child_table string, child_column string, parent_table string"
+    )
+    return listed.join(counts, "reference", "left").select(
         "child_table",
         "child_column",
         "parent_table",

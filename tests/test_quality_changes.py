@@ -98,3 +98,11 @@ def test_orphan_report_lists_references_of_empty_tables(spark):
     frames = {"child": spark.createDataFrame([], "a long, b long"), "parent": spark.createDataFrame([(1,)], "id long")}
     report = reference_orphans(frames, (("child", "a", "parent", "id"), ("child", "b", "parent", "id")))
     assert sorted(tuple(r) for r in report.collect()) == [("child", "a", "parent", 0, 0, 0), ("child", "b", "parent", 0, 0, 0)]
+
+
+def test_references_are_resolved_without_moving_their_names(spark, sf0001):
+    from saleslake.plans.quality import orphan_key_report
+
+    plan = orphan_key_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any("child_table" in line for line in moved)
